@@ -77,35 +77,26 @@ def dedupe_records(usage: DataFrame, columns: Sequence[str] | None = None) -> Da
     """One row per ``record_id``: its first delivery.
 
     The earliest ``loaded_at`` wins, ties going to the smallest
-    ``source_file``. Implemented as a ``min_by`` aggregate, which Spark
-    combines map-side, so exact repeats and re-deliveries collapse before the
-    shuffle on ``record_id``.
+    ``source_file`` and then to the smallest values, so the pick is
+    deterministic even where copies of a record disagree. Filters applied
+    before this call decide which deliveries compete. Implemented as a
+    ``min`` over a struct, which Spark combines map-side, so exact repeats
+    and re-deliveries collapse before the shuffle on ``record_id``.
     """
-    cols = [c for c in (columns or usage.columns) if c != "record_id"]
-    order = F.struct(F.col("loaded_at"), F.col("source_file"))
-    picked = usage.groupBy("record_id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_r"))
-    return picked.select("record_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
-
-
-def activity_records(usage: DataFrame, subscribers: DataFrame, columns: Sequence[str],
-                     dims: Sequence[str | Column] = (), start: dt.date | None = None,
-                     end: dt.date | None = None) -> DataFrame:
-    """Activity as one row per record, with register attributes ``dims``.
-
-    Copies of a record carry the same values, so the first delivery stands
-    for all of them. For reports that aggregate per subscriber, prefer to
-    aggregate first and join the register afterwards (see ``with_register``).
-    """
-    needed = list(dict.fromkeys(["subscriber_id", "event_time", *columns, "loaded_at", "source_file"]))
-    records = dedupe_records(valid_usage(usage, start, end).select("record_id", *needed), needed)
-    return records.join(register_columns(subscribers, dims), "subscriber_id")
-
-
-def with_register(per_subscriber: DataFrame, subscribers: DataFrame,
-                  dims: Sequence[str | Column] = ()) -> DataFrame:
-    """Keep rows of known subscribers and attach register attributes."""
-    return per_subscriber.join(register_columns(subscribers, dims), "subscriber_id")
+    cols = [c for c in (columns or usage.columns) if c not in ("record_id", "loaded_at", "source_file")]
+    first = F.min(F.struct(F.col("loaded_at"), F.col("source_file"), *[F.col(c) for c in cols]))
+    picked = usage.groupBy("record_id").agg(first.alias("_r"))
+    keep = [c for c in (columns or usage.columns) if c != "record_id"]
+    return picked.select("record_id", *[F.col(f"_r.{c}").alias(c) for c in keep])
+
+
+def first_delivery_sql(where: str, columns: Sequence[str], source: str = "usage_records") -> str:
+    """SQL for ``dedupe_records`` over the rows of ``source`` matching ``where``."""
+    cols = [c for c in columns if c not in ("record_id", "loaded_at", "source_file")]
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in ["loaded_at", "source_file", *cols])
+    listed = ", ".join(["record_id", *columns])
+    return (f"SELECT {listed} FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY record_id ORDER BY {order}) "
+            f"AS first_rn FROM {source} WHERE {where}) WHERE first_rn = 1")
 
 
 def calendar(start: dt.date, end: dt.date, name: str = "report_date", spark=None,
