@@ -36,9 +36,9 @@ def parse_report_date(text: Column | str, lenient: bool = True) -> Column:
     if not lenient:
         return parse_report_date_strict(text)
     t = _col(text)
-    day = F.regexp_extract(t, LENIENT_PATTERN, 1).cast("int")
-    month = F.regexp_extract(t, LENIENT_PATTERN, 2).cast("int")
-    year = F.regexp_extract(t, LENIENT_PATTERN, 3).cast("int")
+    day = F.regexp_extract(t, LENIENT_PATTERN, 1).try_cast("int")
+    month = F.regexp_extract(t, LENIENT_PATTERN, 2).try_cast("int")
+    year = F.regexp_extract(t, LENIENT_PATTERN, 3).try_cast("int")
     # Years 1..9990 keep every roll-over (at most 98 months and 98 days)
     # inside Spark's date range, so the arithmetic can never overflow.
     ok = t.rlike(LENIENT_PATTERN) & year.between(1, 9990)
@@ -49,4 +49,4 @@ def parse_report_date(text: Column | str, lenient: bool = True) -> Column:
 def parse_report_date_strict(text: Column | str) -> Column:
     """Parse text that is exactly ``dd.MM.yyyy`` and names a real day."""
     t = _col(text)
-    return F.when(t.rlike(STRICT_PATTERN), F.try_to_date(t, F.lit("dd.MM.yyyy")))
+    return F.when(t.rlike(STRICT_PATTERN), F.try_to_date(t, "dd.MM.yyyy"))
