@@ -58,8 +58,9 @@ def xml_profile_register_diff(spark: SparkSession, folder: str) -> DataFrame:
     profiles = (field_values(docs, PROFILE_SECTION, PROFILE_FIELDS)
                 .where(F.col("ok") & F.col("msisdn").isNotNull())
                 .withColumn("key", F.trim("msisdn")))
-    register = (subs.groupBy("msisdn").agg(F.min_by(F.struct("subscriber_id", "segment", "tariff_code",
-                                                             "home_region"), "subscriber_id").alias("r"))
+    register = (subs.groupBy("msisdn").agg(F.min_by(F.struct(
+        "subscriber_id", F.col("segment").alias("reg_segment"), F.col("tariff_code").alias("reg_tariff"),
+        F.col("home_region").alias("reg_region")), "subscriber_id").alias("r"))
                 .select(F.col("msisdn").alias("key"), "r.*"))
     joined = profiles.join(register, "key", "left")
     unmatched = joined.where(F.col("subscriber_id").isNull()).select(
@@ -67,8 +68,8 @@ def xml_profile_register_diff(spark: SparkSession, folder: str) -> DataFrame:
         F.col("msisdn").alias("xml_value"), F.lit(None).cast("string").alias("register_value"))
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(x).alias("xml_value"),
                                F.col(r).alias("register_value"))
-                      for f, x, r in (("segment", "segment", "segment"), ("tariff", "tariff", "tariff_code"),
-                                      ("region", "region", "home_region"))])
+                      for f, x, r in (("segment", "segment", "reg_segment"), ("tariff", "tariff", "reg_tariff"),
+                                      ("region", "region", "reg_region"))])
     matched = (joined.where(F.col("subscriber_id").isNotNull())
                .select("doc_id", "subscriber_id", F.inline(pairs))
                .where(~F.upper(F.trim("xml_value")).eqNullSafe(F.upper(F.trim("register_value")))))

@@ -144,3 +144,28 @@ def test_encoding_audit_counts_every_document(spark, sf_dir):
     docs = read_table(spark, sf_dir, "xml_docs")
     assert sum(r.n_docs for r in audit) == docs.count()
     assert {r.status for r in audit} <= {"skipped", "doctype", "bad_encoding", "malformed", "ok"}
+
+
+def test_profile_register_diff_matches_pandas(spark, sf_dir):
+    values = xr.xml_field_value(spark, sf_dir).toPandas()
+    subs = read_table(spark, sf_dir, "subscribers").toPandas().sort_values("subscriber_id")
+    register = subs.drop_duplicates("msisdn").set_index("msisdn")
+
+    def norm(v):
+        return None if v is None or v != v else str(v).strip().upper()
+
+    expected = set()
+    for r in values[(values.ok) & values.msisdn.notna()].itertuples():
+        key = r.msisdn.strip()
+        if key not in register.index:
+            expected.add((r.doc_id, "msisdn", None, r.msisdn, None))
+            continue
+        reg = register.loc[key]
+        for field, col in (("segment", "segment"), ("tariff", "tariff_code"), ("region", "home_region")):
+            xml_value, reg_value = getattr(r, field), reg[col]
+            reg_value = None if reg_value is None or reg_value != reg_value else reg_value
+            xml_value = None if xml_value is None or xml_value != xml_value else xml_value
+            if norm(xml_value) != norm(reg_value):
+                expected.add((r.doc_id, field, int(reg.subscriber_id), xml_value, reg_value))
+    got = {tuple(r) for r in xr.xml_profile_register_diff(spark, sf_dir).collect()}
+    assert got == expected
