@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from subscriber_reports.operators.xml_docs import field_values, parse_documents, section_children
 from subscriber_reports.sources.tables import read_table
 
+# Padding that CRM exports put around values: spaces, tabs and line breaks.
+BLANKS = " \t\r\n"
+
 PROFILE_SECTION = "subscriber"
 PROFILE_FIELDS = ("msisdn", "segment", "tariff", "region")
 CONFIG_SECTION = "parameters"
@@ -51,13 +54,18 @@ def xml_profile_register_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Fields on which CRM XML profiles and the register disagree.
 
     Profiles are matched to the register by msisdn (blanks trimmed); the
-    register side is first reduced to one subscriber per number.
+    register side is first reduced to one subscriber per number. Values
+    compare after trimming blanks (spaces, tabs, line breaks) and
+    upper-casing.
     """
+    def clean(c: str) -> F.Column:
+        return F.upper(F.trim(F.col(c), F.lit(BLANKS)))
+
     docs = read_table(spark, folder, "xml_docs")
     subs = read_table(spark, folder, "subscribers")
     profiles = (field_values(docs, PROFILE_SECTION, PROFILE_FIELDS)
                 .where(F.col("ok") & F.col("msisdn").isNotNull())
-                .withColumn("key", F.trim("msisdn")))
+                .withColumn("key", F.trim(F.col("msisdn"), F.lit(BLANKS))))
     register = (subs.groupBy("msisdn").agg(F.min_by(F.struct(
         "subscriber_id", F.col("segment").alias("reg_segment"), F.col("tariff_code").alias("reg_tariff"),
         F.col("home_region").alias("reg_region")), "subscriber_id").alias("r"))
@@ -72,5 +80,5 @@ def xml_profile_register_diff(spark: SparkSession, folder: str) -> DataFrame:
                                       ("region", "region", "reg_region"))])
     matched = (joined.where(F.col("subscriber_id").isNotNull())
                .select("doc_id", "subscriber_id", F.inline(pairs))
-               .where(~F.upper(F.trim("xml_value")).eqNullSafe(F.upper(F.trim("register_value")))))
+               .where(~clean("xml_value").eqNullSafe(clean("register_value"))))
     return unmatched.unionByName(matched.select("doc_id", "field", "subscriber_id", "xml_value", "register_value"))
