@@ -51,9 +51,14 @@ def ingest_usage(spark: SparkSession, raw_paths: list[str], subscribers: DataFra
                  .withColumn("service", clean_service())
                  .withColumn("event_date", event_date())
                  .select(*CLEAN_USAGE.fieldNames()))
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rebalancing by day lets adaptive execution size each day's files to
+        # the advisory partition size: a big day is split over several
+        # tasks, small days are merged, and no task writes a file per day.
+        (clean.hint("rebalance", "event_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(clean_path))
         (checked.where(F.col("reason").isNotNull()).select(*USAGE_RECORDS.fieldNames(), "reason")
+         .hint("rebalance", "reason")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("reason").parquet(quarantine_path))
     finally:

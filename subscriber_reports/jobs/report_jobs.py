@@ -91,7 +91,8 @@ def run_active_backfill(usage: DataFrame, subscribers: DataFrame, target: str, s
     done = {r.report_date for r in journal if r.step == "day"}
     if "staged" not in steps:
         report = active_subscribers_range(usage, subscribers, first, last, lookback_days, ("segment",))
-        report.write.mode("overwrite").partitionBy("report_date").parquet(staging_path)
+        (report.hint("rebalance", "report_date")
+         .write.mode("overwrite").partitionBy("report_date").parquet(staging_path))
         _journal(spark, journal_path, "staged")
     staged = spark.read.schema(STAGED_SCHEMA).parquet(staging_path)
     written = 0

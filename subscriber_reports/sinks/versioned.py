@@ -52,6 +52,9 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame, partition_by:
     latest = current_version(spark, root)
     version = (latest[0] if latest else 0) + 1
     path = version_path(root, version)
+    if partition_by:
+        # Adaptive execution sizes the files of each partition value.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -88,7 +88,7 @@ def stream_usage_dedup(usage: DataFrame, checkpoint: str, sink: str) -> None:
                 in_days = in_days | F.col("event_date").isNull()
             seen = kept.where(in_days).select("record_id")
             fresh = first.join(seen, "record_id", "left_anti")
-            (fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            (fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "event_date")
              .write.mode("append").partitionBy("event_date").parquet(sink))
         finally:
             first.unpersist()
