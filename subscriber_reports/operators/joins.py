@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference tables (tariff plans, cell sites) are broadcast only while they
+# Lookup tables (tariff plans, cell sites) are broadcast only while they
 # stay below this many rows; beyond it the planner's shuffle join is used.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
