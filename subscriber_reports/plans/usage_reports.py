@@ -301,15 +301,16 @@ def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: rows, records, records seen more than once, exact repeats.
 
     Whole rows are grouped first (repeats collapse map-side), then per
-    (file, record), and a window over the few rows of one record tells
-    whether the record occurs more than once anywhere.
+    (file, record). A record's total rows come from a partial aggregate
+    joined back, rather than a window, so a record delivered in a great
+    many files never lands in one task.
     """
     (usage,) = _tables(spark, folder, "usage_records")
     whole = usage.groupBy(*usage.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_file_record = (whole.groupBy("source_file", "record_id")
                        .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
-    everywhere = F.sum("rows").over(Window.partitionBy("record_id"))
-    return (per_file_record.withColumn("total", everywhere)
+    totals = usage.groupBy("record_id").agg(F.count(F.lit(1)).alias("total"))
+    return (per_file_record.join(totals, "record_id")
             .groupBy("source_file")
             .agg(F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_records"),
                  F.count_if(F.col("total") > 1).alias("n_shared"),

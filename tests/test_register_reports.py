@@ -80,3 +80,20 @@ def test_date_update_cases_and_idempotence(spark):
     twice = update_date_column(once.drop("changed"), activity, "subscriber_id", "last_active_date",
                                "2024-02-17", "t")
     assert not any(r.changed for r in twice.collect())
+
+
+def test_bucketed_history_equals_a_plain_window(spark, odd_dir):
+    from pyspark.sql import Window
+
+    from subscriber_reports.operators.register import distinct_changes, status_history
+    from subscriber_reports.sources.tables import read_table
+    log = read_table(spark, odd_dir, "status_log")
+    order = Window.partitionBy("subscriber_id").orderBy("changed_at", "change_id")
+    plain = (distinct_changes(log).select(
+        "change_id", F.row_number().over(order).alias("seq"), F.lag("new_status").over(order).alias("prev_status"),
+        F.lead("changed_at").over(order).alias("next_changed_at")))
+    want = {tuple(r) for r in plain.collect()}
+    for minutes in (5, 1440, 10_000_000):
+        got = {tuple(r) for r in status_history(log, minutes)
+               .select("change_id", "seq", "prev_status", "next_changed_at").collect()}
+        assert got == want
