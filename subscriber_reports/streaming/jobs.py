@@ -49,12 +49,14 @@ def stream_active_subscribers(usage: DataFrame, subscribers: DataFrame, checkpoi
 
     Streaming state holds the distinct (subscriber, day) pairs seen so far
     and the count per (day, segment); a row arriving weeks late still
-    updates its day. Only changed counts are written per micro-batch.
+    updates its day. Pairs are deduplicated before the register join, so a
+    micro-batch joins only the pairs it has not seen before (the register
+    is read as a static table). Only changed counts are written.
     """
     active = (usage.where(F.col("subscriber_id").isNotNull() & F.col("event_time").isNotNull())
               .select("subscriber_id", event_date().alias("report_date"))
-              .join(subscribers.select("subscriber_id", "segment"), "subscriber_id")
               .dropDuplicates(["subscriber_id", "report_date"])
+              .join(subscribers.select("subscriber_id", "segment"), "subscriber_id")
               .groupBy("report_date", "segment").agg(F.count(F.lit(1)).alias("active_subscribers")))
     run_available(_start(active, checkpoint, lambda df, bid: write_batch(df, bid, sink)))
 
