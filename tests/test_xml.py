@@ -169,3 +169,65 @@ def test_profile_register_diff_matches_pandas(spark, sf_dir):
                 expected.add((r.doc_id, field, int(reg.subscriber_id), xml_value, reg_value))
     got = {tuple(r) for r in xr.xml_profile_register_diff(spark, sf_dir).collect()}
     assert got == expected
+
+
+def _brute_fields(content: bytes, path: str, section: str, fields) -> dict | None:
+    name = path.rsplit("/", 1)[-1]
+    if not content or name.startswith(("_", ".")):
+        return None
+    try:
+        dom = expatbuilder.parseString(content, namespaces=False)
+    except (ExpatError, LookupError, ValueError):
+        return None
+    if dom.doctype is not None:
+        return None
+    nodes = _brute_section(dom.documentElement.childNodes, section)
+    if nodes is None:
+        return None
+    out = {}
+    for f in fields:
+        out[f] = None
+        for n in nodes:
+            if n.nodeType == Node.ELEMENT_NODE and n.nodeName.lower() == f.lower():
+                first = n.firstChild
+                out[f] = None if first is None or first.nodeType == Node.ELEMENT_NODE else first.nodeValue
+                break
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_job_config_fields_match_brute_force(spark, sf_dir, odd_dir, which):
+    folder = sf_dir if which == "sf" else odd_dir
+    expected = {}
+    for r in read_table(spark, folder, "xml_docs").collect():
+        found = _brute_fields(bytes(r.content), r.path, "parameters", xr.CONFIG_FIELDS)
+        if found is not None:
+            expected[r.doc_id] = tuple(found[f] for f in xr.CONFIG_FIELDS)
+    got = {r.doc_id: tuple(r)[1:] for r in xr.job_config_fields(spark, folder).collect()}
+    assert got == expected
+
+
+def test_encoding_audit_matches_brute_force(spark, sf_dir):
+    import re
+    from collections import Counter
+    counts: Counter = Counter()
+    sizes: Counter = Counter()
+    for r in read_table(spark, sf_dir, "xml_docs").collect():
+        content, name = bytes(r.content), r.path.rsplit("/", 1)[-1]
+        m = re.match(rb"\s*<\?xml[^>]*?encoding\s*=\s*[\"']([^\"']*)[\"']", content)
+        enc = m.group(1).decode().lower() if m and content else "none"
+        if not content or name.startswith(("_", ".")):
+            status = "skipped"
+        else:
+            try:
+                dom = expatbuilder.parseString(content, namespaces=False)
+                status = "doctype" if dom.doctype is not None else "ok"
+            except (LookupError, ValueError):
+                status = "bad_encoding"
+            except ExpatError:
+                status = "malformed"
+        counts[(enc, status)] += 1
+        sizes[(enc, status)] += len(content)
+    got = {(r.declared_encoding, r.status): (r.n_docs, r.total_bytes)
+           for r in xr.xml_encoding_audit(spark, sf_dir).collect()}
+    assert got == {k: (counts[k], sizes[k]) for k in counts}
