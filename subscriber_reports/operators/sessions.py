@@ -31,7 +31,7 @@ def _bucket(ts: Column, bucket_minutes: int) -> Column:
     return F.floor(F.timestamp_diff("MINUTE", epoch, ts) / F.lit(bucket_minutes)).cast("long")
 
 
-def sessionize(records: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60,
+def sessionize(records: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 15,
                key: str = "subscriber_id", ts: str = "event_time", tiebreak: str = "record_id") -> DataFrame:
     """Add ``session_no``: per ``key``, a new session starts at the first record
     and whenever a record comes more than ``gap_minutes`` after the previous
