@@ -96,3 +96,12 @@ def test_sample_is_reproducible_and_sized(spark, sf_dir):
     assert abs(len(ids_a) - 0.01 * records) <= 4 * math.sqrt(0.0099 * records)
     other = sorted(r.record_id for r in ur.usage_sample_audit(spark, sf_dir, seed=8).collect())
     assert other != ids_a
+
+
+def test_written_forms_of_one_number_normalise_alike(spark):
+    from subscriber_reports.functions.usage import normalize_msisdn
+    forms = ["+999 001 234-56-78", "(999) 0012345678", "009990012345678", "9990012345678", "", "anonymous",
+             "5050", None]
+    df = spark.createDataFrame([(f,) for f in forms], "n string")
+    got = [r.x for r in df.select(normalize_msisdn("n").alias("x")).collect()]
+    assert got == ["9990012345678"] * 4 + [None, None, "5050", None]
