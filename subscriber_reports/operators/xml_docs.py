@@ -32,7 +32,7 @@ def section_children(df: DataFrame, section: str, content: str = "content", path
 def field_values(df: DataFrame, section: str, fields: Sequence[str], content: str = "content",
                  path: str | None = "path", keep: Sequence[str] = ("doc_id",),
                  backtrack: bool = False) -> DataFrame:
-    """One row per document: ``ok`` and one column per field of ``section``.
+    """One row per document: ``ok``, one column per field of ``section`` and ``section_found``.
 
     Each field is the first element child whose name equals it ignoring
     case; NULL when the document is not ok, or the section or field is
@@ -43,4 +43,4 @@ def field_values(df: DataFrame, section: str, fields: Sequence[str], content: st
     ok = F.col("xml.status") == "ok"
     return parsed.select(*keep, ok.alias("ok"),
                          *[F.when(ok, field_value(F.col("xml.section"), f)).alias(f) for f in fields],
-                         F.col("xml.section").isNotNull().alias("_has_section"))
+                         F.col("xml.section").isNotNull().alias("section_found"))

@@ -27,13 +27,13 @@ def xml_section_children(spark: SparkSession, folder: str) -> DataFrame:
 def xml_field_value(spark: SparkSession, folder: str) -> DataFrame:
     """Fields msisdn, segment, tariff and region of each document's ``subscriber`` section."""
     docs = read_table(spark, folder, "xml_docs")
-    return field_values(docs, PROFILE_SECTION, PROFILE_FIELDS).drop("_has_section")
+    return field_values(docs, PROFILE_SECTION, PROFILE_FIELDS).drop("section_found")
 
 
 def config_fields(docs: DataFrame) -> DataFrame:
     """``doc_id`` and each setting of documents that have a ``parameters`` section."""
     values = field_values(docs, CONFIG_SECTION, CONFIG_FIELDS)
-    return values.where(F.col("ok") & F.col("_has_section")).select("doc_id", *CONFIG_FIELDS)
+    return values.where(F.col("ok") & F.col("section_found")).select("doc_id", *CONFIG_FIELDS)
 
 
 def job_config_fields(spark: SparkSession, folder: str) -> DataFrame:
