@@ -1,17 +1,19 @@
 """Tables kept as numbered versions under one folder.
 
-``<root>/v000001``, ``<root>/v000002``, ... hold complete table contents;
-``<root>/_versions`` is a small Parquet log with one row per committed
-version. A job that replaces a table writes a new version and commits it
-by appending one log row, so the version being read is never overwritten,
-a failed write leaves the previous version current, and earlier versions
-stay readable. Names starting with ``_`` are invisible to Spark's file
+``<root>/v000001-<id>``, ``<root>/v000002-<id>``, ... hold complete table
+contents; ``<root>/_versions`` is a small Parquet log with one row per
+committed version. A job that replaces a table writes a new version and
+commits it by appending one log row, so the version being read is never
+overwritten, a failed write leaves the previous version current (its
+half-written folder is never referenced, and a retry writes to a folder
+of its own), and earlier versions stay readable. Names starting with ``_`` are invisible to Spark's file
 listing, so the log never mixes into the data.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +45,7 @@ def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
 
 
 def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v{version:06d}"
+    return f"{root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:12]}"
 
 
 def commit_version(spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None,
