@@ -393,3 +393,63 @@ c AS (
 SELECT * FROM c WHERE before_count <> after_count
 """
 
+
+
+# -- checking a stored report -------------------------------------------------------
+
+def audit_report_target(stored: DataFrame, usage: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Compare stored daily report rows with a fresh computation over the same days.
+
+    ``report_date, segment, stored_rows, stored_value, recomputed, status``
+    for every (day, segment) in either side, over the stored rows' date
+    span. ``status`` is 'missing' (recomputed, not stored), 'duplicated'
+    (stored more than once), 'differs' (stored value is not the recomputed
+    count; no activity counts 0) or 'ok'. The span is one scalar read from
+    the stored rows; the recomputation is one scan of usage.
+    """
+    span = stored.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi")).first()
+    per_key = stored.groupBy("report_date", "segment").agg(
+        F.count(F.lit(1)).alias("stored_rows"), F.max("active_subscribers").alias("stored_value"),
+        F.min("active_subscribers").alias("stored_low"))
+    if span.lo is None:
+        fresh = subscribers.sparkSession.createDataFrame(
+            [], "report_date date, segment string, active_subscribers long")
+    else:
+        fresh = active_subscribers_range(usage, subscribers, span.lo, span.hi, 1, ("segment",))
+    s, f = per_key.alias("s"), fresh.alias("f")
+    joined = s.join(f, (F.col("s.report_date") == F.col("f.report_date"))
+                    & F.col("s.segment").eqNullSafe(F.col("f.segment")), "full")
+    recomputed = F.coalesce(F.col("f.active_subscribers"), F.lit(0)).cast("long")
+    status = (F.when(F.col("s.stored_rows").isNull(), "missing")
+              .when(F.col("s.stored_rows") > 1, "duplicated")
+              .when((F.col("s.stored_value") != recomputed) | (F.col("s.stored_low") != recomputed), "differs")
+              .otherwise("ok"))
+    return joined.select(
+        F.coalesce(F.col("s.report_date"), F.col("f.report_date")).alias("report_date"),
+        F.when(F.col("s.stored_rows").isNotNull(), F.col("s.segment")).otherwise(F.col("f.segment")).alias("segment"),
+        F.coalesce(F.col("s.stored_rows"), F.lit(0)).cast("long").alias("stored_rows"),
+        F.col("s.stored_value").alias("stored_value"), recomputed.alias("recomputed"), status.alias("status"))
+
+
+def report_target_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit the stored daily report (``daily_active_history``) against usage."""
+    usage, subs = _usage_and_register(spark, folder)
+    return audit_report_target(read_table(spark, folder, "daily_active_history"), usage, subs)
+
+
+REPORT_TARGET_AUDIT_SQL = """
+WITH span AS (SELECT MIN(report_date) AS lo, MAX(report_date) AS hi FROM daily_active_history),
+s AS (SELECT report_date, segment, COUNT(*) AS stored_rows, MAX(active_subscribers) AS stored_value,
+             MIN(active_subscribers) AS stored_low
+      FROM daily_active_history GROUP BY 1, 2),
+f AS (SELECT CAST(u.event_time AS DATE) AS report_date, sb.segment, COUNT(DISTINCT u.subscriber_id) AS n
+      FROM usage_records u JOIN subscribers sb ON sb.subscriber_id = u.subscriber_id, span
+      WHERE CAST(u.event_time AS DATE) BETWEEN span.lo AND span.hi GROUP BY 1, 2)
+SELECT COALESCE(s.report_date, f.report_date) AS report_date,
+       CASE WHEN s.stored_rows IS NOT NULL THEN s.segment ELSE f.segment END AS segment,
+       COALESCE(s.stored_rows, 0) AS stored_rows, s.stored_value, COALESCE(f.n, 0) AS recomputed,
+       CASE WHEN s.stored_rows IS NULL THEN 'missing' WHEN s.stored_rows > 1 THEN 'duplicated'
+            WHEN s.stored_value <> COALESCE(f.n, 0) OR s.stored_low <> COALESCE(f.n, 0) THEN 'differs'
+            ELSE 'ok' END AS status
+FROM s FULL JOIN f ON s.report_date = f.report_date AND s.segment IS NOT DISTINCT FROM f.segment
+"""
