@@ -129,7 +129,7 @@ def _finished_chunks(spark: SparkSession, outcomes_path: str) -> DataFrame:
 
 
 def _replace_chunks(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", "chunk").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("chunk").parquet(path))
 
 

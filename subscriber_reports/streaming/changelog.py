@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "batch_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
