@@ -11,6 +11,7 @@ started again redoes nothing that finished and repeats no row.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,11 +65,22 @@ def _window_join(days: DataFrame, windows: DataFrame) -> DataFrame:
     return days.join(broadcast_if_small(window_days, 1_000_000), "activity_date")
 
 
-def active_subscriber_answers(accepted: DataFrame, usage: DataFrame, subscribers: DataFrame) -> DataFrame:
+def daily_usage(usage: DataFrame) -> DataFrame:
+    """``subscriber_id, activity_date, service, n``: activity rows per subscriber, day and service.
+
+    Combined map-side; the answers of every report kind are computed from
+    this one table, so a run scans usage once.
+    """
+    return (valid_usage(usage)
+            .groupBy("subscriber_id", event_date().alias("activity_date"), clean_service().alias("service"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def active_subscriber_answers(accepted: DataFrame, per_day: DataFrame, subscribers: DataFrame) -> DataFrame:
     """``request_id, report_date, segment, active_subscribers`` for accepted requests."""
     asked = accepted.where(F.col("report") == "active_subscribers")
     windows = _windows(asked)
-    days = (valid_usage(usage).select("subscriber_id", event_date().alias("activity_date")).distinct())
+    days = per_day.select("subscriber_id", "activity_date").distinct()
     counts = (_window_join(days, windows).select("subscriber_id", "report_date", "lookback").distinct()
               .join(register_columns(subscribers, ["segment"]), "subscriber_id")
               .groupBy("report_date", "lookback", "segment")
@@ -78,13 +90,10 @@ def active_subscriber_answers(accepted: DataFrame, usage: DataFrame, subscribers
             .select("chunk", "request_id", "report_date", "segment", "active_subscribers"))
 
 
-def usage_summary_answers(accepted: DataFrame, usage: DataFrame) -> DataFrame:
+def usage_summary_answers(accepted: DataFrame, per_day: DataFrame) -> DataFrame:
     """``request_id, report_date, service, n_records, n_subscribers`` for accepted requests."""
     asked = accepted.where(F.col("report") == "usage_summary")
     windows = _windows(asked)
-    per_day = (valid_usage(usage)
-               .groupBy(event_date().alias("activity_date"), clean_service().alias("service"), "subscriber_id")
-               .agg(F.count(F.lit(1)).alias("n")))
     summary = (_window_join(per_day, windows)
                .groupBy("report_date", "lookback", "service")
                .agg(F.sum("n").alias("n_records"), F.count_distinct("subscriber_id").alias("n_subscribers")))
@@ -93,7 +102,7 @@ def usage_summary_answers(accepted: DataFrame, usage: DataFrame) -> DataFrame:
             .select("chunk", "request_id", "report_date", "service", "n_records", "n_subscribers"))
 
 
-def last_active_answers(accepted: DataFrame, usage: DataFrame, subscribers: DataFrame) -> DataFrame:
+def last_active_answers(accepted: DataFrame, per_day: DataFrame, subscribers: DataFrame) -> DataFrame:
     """``request_id, report_date, n_changed``: register rows a refresh as of that date would change.
 
     A subscriber's stored date moves by a refresh as of D exactly when they
@@ -104,8 +113,7 @@ def last_active_answers(accepted: DataFrame, usage: DataFrame, subscribers: Data
     """
     asked = accepted.where(F.col("report") == "last_active_update")
     stored = subscribers.select("subscriber_id", "last_active_date")
-    moves = (valid_usage(usage).select("subscriber_id", event_date().alias("d"))
-             .groupBy("subscriber_id", "d").agg(F.count(F.lit(1)).alias("_n"))
+    moves = (per_day.select("subscriber_id", F.col("activity_date").alias("d")).distinct()
              .join(stored, "subscriber_id")
              .where(F.col("last_active_date").isNull() | (F.col("d") > F.col("last_active_date")))
              .groupBy("subscriber_id").agg(F.min("d").alias("first_move")))
@@ -155,9 +163,14 @@ def run_request_queue(spark: SparkSession, requests: DataFrame, usage: DataFrame
         chunk_rows = spark.createDataFrame([(c,) for c in batch], "chunk date")
         todo = triaged.join(broadcast_if_small(chunk_rows), "chunk", "left_semi")
         accepted = todo.where(F.col("outcome") == "accepted")
-        _replace_chunks(active_subscriber_answers(accepted, usage, subscribers), f"{out_root}/active_subscribers")
-        _replace_chunks(usage_summary_answers(accepted, usage), f"{out_root}/usage_summary")
-        _replace_chunks(last_active_answers(accepted, usage, subscribers), f"{out_root}/last_active_update")
+        per_day = daily_usage(usage).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _replace_chunks(active_subscriber_answers(accepted, per_day, subscribers),
+                            f"{out_root}/active_subscribers")
+            _replace_chunks(usage_summary_answers(accepted, per_day), f"{out_root}/usage_summary")
+            _replace_chunks(last_active_answers(accepted, per_day, subscribers), f"{out_root}/last_active_update")
+        finally:
+            per_day.unpersist()
         _replace_chunks(todo.where(F.col("outcome") == "rejected"), f"{out_root}/rejected")
         _replace_chunks(todo, outcomes_path)
     return not rest
