@@ -468,16 +468,21 @@ GROUP BY 1, 2
 
 
 def usage_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of each subscriber's activity separated by more than ``gap_minutes``."""
+    """Sessions of each subscriber's activity separated by more than ``gap_minutes``.
+
+    Sessions never mix subscribers, so the register check runs on the
+    sessions rather than on every record: the join sees one row per
+    session, however busy a line is.
+    """
     usage, subs = _tables(spark, folder, "usage_records", "subscribers")
     recs = dedupe_records(valid_usage(usage), ["subscriber_id", "event_time", "service"])
-    recs = recs.join(register_columns(subs), "subscriber_id", "left_semi")
     numbered = sessionize(recs.select("subscriber_id", "record_id", "event_time",
                                       clean_service().alias("svc")), gap_minutes)
-    return (numbered.groupBy("subscriber_id", "session_no")
-            .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-                 F.count(F.lit(1)).alias("n_records"), F.sort_array(F.collect_set("svc")).alias("services"))
-            .drop("session_no"))
+    sessions = (numbered.groupBy("subscriber_id", "session_no")
+                .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+                     F.count(F.lit(1)).alias("n_records"), F.sort_array(F.collect_set("svc")).alias("services"))
+                .drop("session_no"))
+    return sessions.join(register_columns(subs), "subscriber_id", "left_semi")
 
 
 USAGE_SESSIONS_SQL = f"""
