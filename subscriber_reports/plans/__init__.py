@@ -1,0 +1 @@
+"""One function per report, each taking ``(spark, folder)``, with SQL statements of the same results."""

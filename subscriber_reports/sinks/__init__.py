@@ -1,0 +1 @@
+"""Report targets and versioned tables."""
