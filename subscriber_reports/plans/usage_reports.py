@@ -502,20 +502,29 @@ FROM n GROUP BY subscriber_id, sid
 
 # -- estimates and samples ---------------------------------------------------
 
-def approx_call_duration_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+def approx_call_duration_quantiles(spark: SparkSession, folder: str, k: int = 2000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of call duration per segment.
 
-    ``percentile_approx`` keeps a bounded sketch per segment that merges
-    map-side; rank error is at most ``n_calls / accuracy``.
+    Each subscriber's calls are summarised by a KLL quantile sketch
+    (combined map-side, so a busy line is one sketch per task); the
+    sketches, one row per subscriber, are joined with the register and
+    merged per segment. Memory per sketch is bounded by ``k``; with the
+    default the rank error stays well under 1% of the number of calls.
     """
     usage, subs = _tables(spark, folder, "usage_records", "subscribers")
     recs = dedupe_records(valid_usage(usage).where((clean_service() == "voice") & (F.col("duration_s") > 0)),
                           ["subscriber_id", "duration_s"])
-    q = F.percentile_approx("duration_s", [0.5, 0.9, 0.99], accuracy)
-    return (recs.join(register_columns(subs, ["segment"]), "subscriber_id")
-            .groupBy("segment").agg(F.count(F.lit(1)).alias("n_calls"), q.alias("q"))
-            .select("segment", "n_calls", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
-                    F.col("q")[2].alias("p99")))
+    per_sub = recs.groupBy("subscriber_id").agg(
+        F.kll_sketch_agg_bigint(F.col("duration_s").cast("long"), k).alias("sketch"),
+        F.count(F.lit(1)).alias("n"))
+    per_segment = (per_sub.join(register_columns(subs, ["segment"]), "subscriber_id")
+                   .groupBy("segment")
+                   .agg(F.kll_merge_agg_bigint("sketch", k).alias("sketch"), F.sum("n").alias("n_calls")))
+    def quantile(q: float) -> Column:
+        return F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).cast("int")
+
+    return per_segment.select("segment", "n_calls", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"),
+                              quantile(0.99).alias("p99"))
 
 
 def approx_heavy_hitter_cells(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
