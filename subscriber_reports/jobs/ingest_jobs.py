@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from subscriber_reports.functions.usage import clean_service, event_date
 from subscriber_reports.functions.xml import field_value, xml_document
 from subscriber_reports.operators.activity import dedupe_records
+from subscriber_reports.operators.joins import broadcast_if_small
 from subscriber_reports.session import fresh_path
 from subscriber_reports.sources.tables import USAGE_RECORDS, read_table
 
@@ -22,7 +23,7 @@ USAGE_CHECKS = ("null_subscriber", "unknown_subscriber", "null_event_time", "nul
 
 def usage_rejection_reason() -> F.Column:
     return (F.when(F.col("subscriber_id").isNull(), "null_subscriber")
-            .when(F.col("_known").isNull(), "unknown_subscriber")
+            .when(F.col("_unknown").isNotNull(), "unknown_subscriber")
             .when(F.col("event_time").isNull(), "null_event_time")
             .when(F.col("service").isNull(), "null_service")
             .when(F.col("duration_s") < 0, "negative_duration"))
@@ -42,8 +43,14 @@ def ingest_usage(spark: SparkSession, raw_paths: list[str], subscribers: DataFra
     """
     raw = spark.read.schema(USAGE_RECORDS).parquet(*raw_paths)
     records = dedupe_records(raw)
-    known = subscribers.select("subscriber_id", F.lit(True).alias("_known"))
-    checked = (records.join(known, "subscriber_id", "left")
+    # Only the ids missing from the register are needed. They are found from
+    # the distinct ids of the delivery and, being few, broadcast after a size
+    # check, so records are never shuffled by subscriber (a gateway SIM would
+    # make that shuffle lopsided); past the bound the join shuffles.
+    unknown = (raw.select("subscriber_id").where(F.col("subscriber_id").isNotNull()).distinct()
+               .join(subscribers.select("subscriber_id"), "subscriber_id", "left_anti")
+               .withColumn("_unknown", F.lit(True)))
+    checked = (records.join(broadcast_if_small(unknown, 5_000_000), "subscriber_id", "left")
                .withColumn("reason", usage_rejection_reason())
                .persist(StorageLevel.MEMORY_AND_DISK))
     try:

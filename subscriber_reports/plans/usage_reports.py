@@ -389,14 +389,18 @@ def msisdn_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Counterparty numbers as plain digits, matched to subscribers where in-network.
 
     Rows whose number normalises to NULL ('', 'anonymous') skip the join, so
-    they never pile up in the one shuffle partition NULL keys hash to; a
-    frequent number (a short code) is split by adaptive skew-join handling.
+    they never pile up in the one shuffle partition NULL keys hash to. The
+    lookup holds only numbers that occur in usage and in the register; it
+    is broadcast after a size check, so usage rows are not shuffled by
+    number (a short code dialled by everyone would skew that shuffle).
     """
     usage, subs = _tables(spark, folder, "usage_records", "subscribers")
     rows = (usage.where(F.col("other_party").isNotNull())
             .select("record_id", "other_party", normalize_msisdn("other_party").alias("normalized")))
-    directory = number_directory(subs).withColumnRenamed("msisdn", "normalized")
-    matched = rows.where(F.col("normalized").isNotNull()).join(directory, "normalized", "left")
+    dialled = rows.select("normalized").where(F.col("normalized").isNotNull()).distinct()
+    directory = dialled.join(number_directory(subs).withColumnRenamed("msisdn", "normalized"), "normalized")
+    matched = rows.where(F.col("normalized").isNotNull()).join(broadcast_if_small(directory, 5_000_000),
+                                                               "normalized", "left")
     unmatched = rows.where(F.col("normalized").isNull()) \
         .withColumn("peer_subscriber_id", F.lit(None).cast("long"))
     return matched.unionByName(unmatched).select("record_id", "other_party", "normalized",
