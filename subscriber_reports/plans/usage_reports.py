@@ -440,10 +440,14 @@ def call_pairs(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
                        F.count_if(F.col("svc").isin(*MESSAGE_SERVICES)).alias("n_messages"),
                        F.coalesce(F.sum(F.when(F.col("duration_s") > 0, F.col("duration_s"))),
                                   F.lit(0)).cast("long").alias("talk_seconds")))
-    directory = number_directory(subscribers).select(
-        F.col("msisdn").alias("normalized"), F.col("peer_subscriber_id").alias("callee_id"))
+    # Only dialled numbers that belong to subscribers are looked up; that set
+    # is broadcast after a size check.
+    dialled = per_number.select("normalized").distinct()
+    directory = dialled.join(number_directory(subscribers).select(
+        F.col("msisdn").alias("normalized"), F.col("peer_subscriber_id").alias("callee_id")), "normalized")
     callers = subscribers.select(F.col("subscriber_id").alias("caller_id"))
-    return (per_number.join(directory, "normalized").join(callers, "caller_id", "left_semi")
+    return (per_number.join(broadcast_if_small(directory, 5_000_000), "normalized")
+            .join(callers, "caller_id", "left_semi")
             .groupBy("caller_id", "callee_id")
             .agg(F.sum("n_calls").alias("n_calls"), F.sum("n_messages").alias("n_messages"),
                  F.sum("talk_seconds").alias("talk_seconds")))
