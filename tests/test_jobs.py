@@ -127,3 +127,13 @@ def test_register_versions(spark, sf_dir):
     want = spark_frame(rr.subscriber_status_merge(spark, sf_dir)).sort_values("subscriber_id")
     got = spark_frame(merged.select("subscriber_id", "status", "tariff_code", "changed")).sort_values("subscriber_id")
     assert got.values.tolist() == want.values.tolist()
+
+
+def test_reloading_twice_gives_the_same_target(spark, sf_dir):
+    target = _scratch("reload-twice")
+    _history(spark, sf_dir, target)
+    day = ar.active_subscribers_daily(spark, sf_dir, "2024-02-17").withColumn("loaded_at", F.localtimestamp())
+    reload_report(day, target)
+    once = _sorted(read_report(spark, target).collect(), 3)
+    reload_report(day, target)
+    assert _sorted(read_report(spark, target).collect(), 3) == once == _sorted(day.collect(), 3)
