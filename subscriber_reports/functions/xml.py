@@ -29,9 +29,11 @@ Rules:
 from __future__ import annotations
 
 import re
+import sys
 import xml.parsers.expat as expat
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +53,10 @@ DOCUMENT = T.StructType([
 _DECLARATION = re.compile(rb"^\s*<\?xml[^>]*?encoding\s*=\s*[\"']([^\"']*)[\"']")
 _FIRST_ELEMENT = re.compile(rb"<[A-Za-z_:\x80-\xff]")
 
+# The UDF below travels to Python workers with its code, so executors
+# need not have this package installed to run it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ELEMENT, TEXT, CDATA, COMMENT, PI = "e", "t", "c", "m", "p"
 
 
