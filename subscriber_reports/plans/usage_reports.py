@@ -441,8 +441,11 @@ def call_pairs(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
                        F.coalesce(F.sum(F.when(F.col("duration_s") > 0, F.col("duration_s"))),
                                   F.lit(0)).cast("long").alias("talk_seconds")))
     # Only dialled numbers that belong to subscribers are looked up; that set
-    # is broadcast after a size check.
-    dialled = per_number.select("normalized").distinct()
+    # is broadcast after a size check. It is taken straight from the scan
+    # (one column, combined map-side), not from the deduplicated records.
+    dialled = (usage.where((F.col("direction") == "out") & F.col("other_party").isNotNull())
+               .select(normalize_msisdn("other_party").alias("normalized"))
+               .where(F.col("normalized").isNotNull()).distinct())
     directory = dialled.join(number_directory(subscribers).select(
         F.col("msisdn").alias("normalized"), F.col("peer_subscriber_id").alias("callee_id")), "normalized")
     callers = subscribers.select(F.col("subscriber_id").alias("caller_id"))
