@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subscriber_reports.plans import active_reports as ar
-from tests.compare import assert_matches_sql, duckdb_frame, spark_frame
+from tests.compare import assert_matches_sql, duckdb_frame
 
 CASES = [
     (ar.active_subscribers_daily, ar.ACTIVE_SUBSCRIBERS_DAILY_SQL),
@@ -39,13 +39,16 @@ def test_report_matches_sql_on_odd_rows(spark, odd_dir, report, sql):
     assert_matches_sql(report(spark, odd_dir), sql, odd_dir)
 
 
+def _rows(rows):
+    return sorted((tuple(r) for r in rows), key=lambda t: tuple((v is None, str(v)) for v in t))
+
+
 def test_backfill_days_equal_single_day_reports(spark, sf_dir):
-    rows = spark_frame(ar.active_subscribers_backfill(spark, sf_dir, "2024-02-15", "2024-02-19", 3))
+    rows = ar.active_subscribers_backfill(spark, sf_dir, "2024-02-15", "2024-02-19", 3).collect()
     for day in ("2024-02-15", "2024-02-17", "2024-02-19"):
-        single = spark_frame(ar.active_subscribers_daily(spark, sf_dir, day, 3))
-        part = rows[rows.report_date == dt.date.fromisoformat(day)]
-        assert sorted(map(tuple, part.fillna("~").values.tolist())) == \
-            sorted(map(tuple, single.fillna("~").values.tolist()))
+        single = ar.active_subscribers_daily(spark, sf_dir, day, 3).collect()
+        part = [r for r in rows if r.report_date == dt.date.fromisoformat(day)]
+        assert _rows(part) == _rows(single)
 
 
 def test_counts_never_fall_as_lookback_grows(spark, sf_dir):
