@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscriber_reports.operators.joins import spread_lookup
 from subscriber_reports.session import shared_dir
 
 
@@ -22,38 +23,33 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 2, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     """``node, component``: the smallest node id of each connected component.
 
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of that
     label. Labels only fall and always name a node of the same component,
     so when no label changes every node carries its component's minimum.
+    The rounds go on until then, however many it takes.
     """
     shared_dir(edges.sparkSession)
-    both = _undirected(edges).persist()
+    both = _undirected(edges).checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         from_neighbours = (both.join(labels.withColumnRenamed("node", "src"), "src")
                            .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nbr")))
         hooked = (labels.join(from_neighbours, "node", "left")
                   .select("node", F.col("label").alias("old"),
                           F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        jumped = (hooked.alias("h")
-                  .join(labels.select(F.col("node").alias("target"), F.col("label").alias("target_label")),
-                        F.col("h.label") == F.col("target"), "left")
-                  .select("node", "old", F.least("label", F.coalesce("target_label", "label")).alias("label")))
-        if round_no % checkpoint_every == 0 or round_no == max_rounds:
+        jumped = spread_lookup(hooked, labels.where("label < node").toDF("label", "next"), "label", "node").select(
+            "node", "old", F.least("label", F.coalesce("next", "label")).alias("label"))
+        if round_no % checkpoint_every == 0:
             jumped = jumped.checkpoint()
-            changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-            labels = jumped.select("node", "label")
-            if changed == 0:
-                break
-        else:
-            labels = jumped.select("node", "label")
-    both.unpersist()
-    return labels.select("node", F.col("label").alias("component"))
+            if jumped.where(F.col("label") != F.col("old")).isEmpty():
+                return jumped.select("node", F.col("label").alias("component"))
+        labels = jumped.select("node", "label")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
@@ -95,5 +91,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                                                 F.lit(0.0))).first()
         ranks = ranks.drop("prev")
         if change < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {change} after {max_rounds} rounds")

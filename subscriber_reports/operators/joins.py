@@ -19,3 +19,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, parts: int = 16) -> DataFrame:
+    """Left join of ``rows`` with a ``lookup`` that has one row per ``key``, for keys that many rows share.
+
+    Rows of one key are dealt over ``parts`` tasks by the hash of
+    ``spread_by``, and each lookup row is sent to all of them. Meant for a
+    lookup much smaller than ``rows``.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    sent = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(sent, [key, "_part"], "left").drop("_part")
