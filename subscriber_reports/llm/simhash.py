@@ -33,6 +33,7 @@ from pyspark.sql.window import Window
 
 from subscriber_reports.llm.batches import DisjointSets, sorted_groups
 from subscriber_reports.operators.graph import connected_components
+from subscriber_reports.operators.joins import spread_lookup
 from subscriber_reports.session import shared_dir
 
 #: Upper-case ASCII becomes lower case. Words end at space, tab and the line breaks 0x0A-0x0D,
@@ -172,16 +173,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared_dir(docs.sparkSession)
     prints = docs.select(F.col(id_col).alias("id"),
                          simhash_column(F.col(text_col), shingle_words).alias("fingerprint")).checkpoint()
-    firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     links = fingerprint_links(firsts.select("fingerprint"), max_distance).distinct().checkpoint()
     groups = connected_components(links)
     linked = firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
     smallest = linked.groupBy("component").agg(F.min("first").alias("group_first"))
     named = (linked.join(smallest, "component").select("fingerprint", "group_first"))
-    components = (firsts.join(named, "fingerprint", "left")
+    # Only documents that are not alone need a lookup; many of them can share one fingerprint.
+    components = (firsts.join(named, "fingerprint", "left").where("copies > 1 or group_first is not null")
                   .select("fingerprint", F.coalesce("group_first", "first").alias("component_id")))
-    return (prints.join(components, "fingerprint")
-            .select(F.col("id").alias(id_col), "fingerprint", "component_id"))
+    return spread_lookup(prints, components, "fingerprint", "id").select(
+        F.col("id").alias(id_col), "fingerprint", F.coalesce("component_id", "id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
