@@ -20,7 +20,7 @@ _SPACE = r"\t-\r \x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0
 #: Stretches that the word pattern never reads across: white space with the non-space run behind it.
 STRETCHES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Entries a cache holds before it starts afresh; bounds memory on endless vocabularies.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 500_000
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -60,8 +60,17 @@ class WordCache:
         self.of_word, self.of_added, self.joined = of_word, of_added, joined
         self.added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") \
             if added else None
-        self.stretches = _Remembered(lambda s: joined(map(self.words.__getitem__, WORDS.findall(s))))
-        self.words = _Remembered(lambda w: of_word(w.encode().decode("latin-1").translate(_ALPHABET)))
+        self.stretches = _Remembered(self._stretch)
+        self.words = _Remembered(self._word)
+
+    def _word(self, word: str):
+        return self.of_word(word.encode().decode("latin-1").translate(_ALPHABET))
+
+    def _stretch(self, text: str):
+        # Letters with at most one blank before them are one word; no need to match the pattern.
+        if text.removeprefix(" ").isalpha():
+            return self._word(text)
+        return self.joined(map(self.words.__getitem__, WORDS.findall(text)))
 
     def of_text(self, text: str):
         if self.added is None or not self.added.search(text):

@@ -153,7 +153,7 @@ def encoder(spec: str) -> tuple[WordCache, np.dtype, int]:
     model = tokenizer.model
 
     def packed(ids: list[int]) -> bytes:
-        return np.array(ids, kind).tobytes()
+        return b"".join([id.to_bytes(kind.itemsize, "little") for id in ids])
 
     added = [t["content"] for t in json.loads(spec)["added_tokens"]]
     return WordCache(added, lambda word: packed([t.id for t in model.tokenize(word)]),
