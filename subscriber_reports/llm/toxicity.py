@@ -26,8 +26,8 @@ from subscriber_reports.session import shared_dir
 LENGTHS = (3, 4, 5)
 HASH_BITS = 20
 #: Labelled documents that a model is fitted on at most, and features that it can have.
-SAMPLE_ROWS = 12_000
-FEATURES = 2048
+SAMPLE_ROWS = 8_000
+FEATURES = 512
 #: Characters hashed at a time, which bounds memory for very long texts.
 _BLOCK = 1 << 20
 
