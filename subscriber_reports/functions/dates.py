@@ -10,6 +10,8 @@ text gives NULL instead of failing the job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,11 +41,10 @@ def parse_report_date(text: Column | str, lenient: bool = True) -> Column:
     day = F.regexp_extract(t, LENIENT_PATTERN, 1).try_cast("int")
     month = F.regexp_extract(t, LENIENT_PATTERN, 2).try_cast("int")
     year = F.regexp_extract(t, LENIENT_PATTERN, 3).try_cast("int")
-    # Years 1..9990 keep every roll-over (at most 98 months and 98 days)
-    # inside Spark's date range, so the arithmetic can never overflow.
-    ok = t.rlike(LENIENT_PATTERN) & year.between(1, 9990)
-    first_of_year = F.make_date(F.when(ok, year), F.lit(1), F.lit(1))
-    return F.when(ok, F.date_add(F.add_months(first_of_year, month - 1), day - 1))
+    first_of_year = F.make_date(F.when(t.rlike(LENIENT_PATTERN), year), F.lit(1), F.lit(1))
+    rolled = F.date_add(F.add_months(first_of_year, month - 1), day - 1)
+    # Dates end with 9999; a roll-over past that day does not parse.
+    return F.when(rolled <= F.lit(dt.date(9999, 12, 31)), rolled)
 
 
 def parse_report_date_strict(text: Column | str) -> Column:

@@ -51,6 +51,8 @@ DOCUMENT = T.StructType([
 ])
 
 _DECLARATION = re.compile(rb"^\s*<\?xml[^>]*?encoding\s*=\s*[\"']([^\"']*)[\"']")
+# Comments and processing instructions, which may mention anything.
+_ASIDE = re.compile(rb"<!--.*?-->|<\?.*?\?>", re.DOTALL)
 _FIRST_ELEMENT = re.compile(rb"<[A-Za-z_:\x80-\xff]")
 
 # The UDF below travels to Python workers with its code, so executors
@@ -74,11 +76,20 @@ class _DoctypeFound(Exception):
     pass
 
 
+def _as_ascii(content: bytes) -> bytes:
+    """The markup readable as ASCII: without a byte-order mark, and UTF-16 turned into UTF-8."""
+    if content.startswith((b"\xff\xfe", b"\xfe\xff")):
+        return content.decode("utf-16", "replace").encode()
+    if content.startswith((b"<\0", b"\0<")):
+        return content.decode("utf-16-le" if content[1] == 0 else "utf-16-be", "replace").encode()
+    return content.removeprefix(b"\xef\xbb\xbf")
+
+
 def declared_encoding(content: bytes | None) -> str:
     """Encoding named in the XML declaration, lower-cased, or ``'none'``."""
     if not content:
         return "none"
-    m = _DECLARATION.match(content)
+    m = _DECLARATION.match(_as_ascii(content))
     return m.group(1).decode("ascii", "replace").lower() if m else "none"
 
 
@@ -90,8 +101,9 @@ def is_skipped(path: str | None, content: bytes | None) -> bool:
 
 def parse_tree(content: bytes) -> tuple[str, _Node | None]:
     """``(status, root)``; root is the document element when status is ``ok``."""
-    first = _FIRST_ELEMENT.search(content)
-    prolog = content[:first.start()] if first else content
+    markup = _ASIDE.sub(b"", _as_ascii(content))
+    first = _FIRST_ELEMENT.search(markup)
+    prolog = markup[:first.start()] if first else markup
     if b"<!DOCTYPE" in prolog:
         return "doctype", None
     holder = _Node(ELEMENT, "#document")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,8 +11,9 @@ from pyspark.sql import types as T
 from subscriber_reports.functions.usage import clean_service, event_date
 from subscriber_reports.functions.xml import field_value, xml_document
 from subscriber_reports.operators.activity import dedupe_records
-from subscriber_reports.operators.joins import broadcast_if_small
-from subscriber_reports.session import fresh_path
+from subscriber_reports.operators.joins import spread_lookup
+from subscriber_reports.session import fresh_path, shared_dir
+from subscriber_reports.sinks.versioned import commit_version, read_current
 from subscriber_reports.sources.tables import USAGE_RECORDS, read_table
 
 CLEAN_USAGE = T.StructType([
@@ -37,43 +39,69 @@ def ingest_usage(spark: SparkSession, raw_paths: list[str], subscribers: DataFra
     delivery is kept (earliest load, then smallest file); it is valid when
     its subscriber is known, it has an event time and a service, and its
     duration is not negative. Valid rows get a cleaned service code and an
-    ``event_date`` and replace the clean table's partitions of their days,
-    so a rerun over the same files leaves the same table. Invalid rows go
-    to the quarantine with the first failing check as ``reason``.
+    ``event_date``; invalid ones go to the quarantine with the first failing
+    check as ``reason``.
+
+    Stored copies of the delivered records take part in the choice, so any
+    number of deliveries, repeated ones too, leaves the tables that a single
+    delivery of all files would. Only the days concerned are rewritten.
     """
+    shared_dir(spark)
     raw = spark.read.schema(USAGE_RECORDS).parquet(*raw_paths)
-    records = dedupe_records(raw)
-    # Only the ids missing from the register are needed. They are found from
-    # the distinct ids of the delivery and, being few, broadcast after a size
-    # check, so records are never shuffled by subscriber (a gateway SIM would
-    # make that shuffle lopsided); past the bound the join shuffles.
-    unknown = (raw.select("subscriber_id").where(F.col("subscriber_id").isNotNull()).distinct()
+    ids = raw.select("record_id").distinct()
+    stored, set_aside = _stored_usage(spark, clean_path), read_quarantine(spark, quarantine_path)
+    earlier = stored.join(ids, "record_id", "left_semi")
+    as_delivered = (earlier.withColumn("service", F.col("delivered_service")).select(*USAGE_RECORDS.fieldNames())
+                    .unionByName(set_aside.join(ids, "record_id", "left_semi").select(*USAGE_RECORDS.fieldNames())))
+    candidates = raw.unionByName(as_delivered)
+    unknown = (candidates.select("subscriber_id").where(F.col("subscriber_id").isNotNull()).distinct()
                .join(subscribers.select("subscriber_id"), "subscriber_id", "left_anti")
                .withColumn("_unknown", F.lit(True)))
-    checked = (records.join(broadcast_if_small(unknown, 5_000_000), "subscriber_id", "left")
-               .withColumn("reason", usage_rejection_reason())
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    checked = (spread_lookup(dedupe_records(candidates), unknown, "subscriber_id", "record_id")
+               .withColumn("reason", usage_rejection_reason()).checkpoint())
+    clean = (checked.where(F.col("reason").isNull()).withColumn("delivered_service", F.col("service"))
+             .withColumn("service", clean_service()).withColumn("event_date", event_date())
+             .select(*_STORED_USAGE.fieldNames()))
+    days = clean.select("event_date").unionByName(earlier.select("event_date")).distinct()
+    kept = stored.join(days, "event_date", "left_semi").join(ids, "record_id", "left_anti")
+    rows = clean.unionByName(kept.select(*clean.columns)).checkpoint()
+    # A day whose last record has moved away keeps one blank row, which readers pass over: a partition
+    # that gets no rows would not be replaced.
+    emptied = days.join(rows.select("event_date").distinct(), "event_date", "left_anti")
+    blank = emptied.select(*[F.col(f.name) if f.name == "event_date" else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in _STORED_USAGE.fields])
+    # Rebalancing by day lets adaptive execution size each day's files to
+    # the advisory partition size: a big day is split over several tasks,
+    # small days are merged, and no task writes a file per day.
+    (rows.unionByName(blank).hint("rebalance", "event_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date").parquet(clean_path))
+    rejected = (checked.where(F.col("reason").isNotNull()).select(*_QUARANTINE.fieldNames())
+                .unionByName(set_aside.join(ids, "record_id", "left_anti")))
+    commit_version(spark, quarantine_path, rejected, ["reason"], "ingest")
+
+
+_STORED_USAGE = T.StructType([*CLEAN_USAGE.fields, T.StructField("delivered_service", T.StringType())])
+_QUARANTINE = T.StructType([*USAGE_RECORDS.fields, T.StructField("reason", T.StringType())])
+
+
+def _stored_usage(spark: SparkSession, clean_path: str) -> DataFrame:
     try:
-        clean = (checked.where(F.col("reason").isNull())
-                 .withColumn("service", clean_service())
-                 .withColumn("event_date", event_date())
-                 .select(*CLEAN_USAGE.fieldNames()))
-        # Rebalancing by day lets adaptive execution size each day's files to
-        # the advisory partition size: a big day is split over several
-        # tasks, small days are merged, and no task writes a file per day.
-        (clean.hint("rebalance", "event_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date").parquet(clean_path))
-        (checked.where(F.col("reason").isNotNull()).select(*USAGE_RECORDS.fieldNames(), "reason")
-         .hint("rebalance", "reason")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("reason").parquet(quarantine_path))
-    finally:
-        checked.unpersist()
+        stored = spark.read.schema(_STORED_USAGE).parquet(clean_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        stored = spark.createDataFrame([], _STORED_USAGE)
+    return stored.where(F.col("record_id").isNotNull())
 
 
 def read_clean_usage(spark: SparkSession, clean_path: str) -> DataFrame:
-    return spark.read.schema(CLEAN_USAGE).parquet(clean_path).select(*CLEAN_USAGE.fieldNames())
+    return _stored_usage(spark, clean_path).select(*CLEAN_USAGE.fieldNames())
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Records that could not be used, as delivered, each with its ``reason``."""
+    return read_current(spark, quarantine_path, _QUARANTINE)
 
 
 def usage_ingest_job(spark: SparkSession, folder: str, runs: int = 1) -> DataFrame:

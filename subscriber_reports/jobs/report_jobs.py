@@ -75,8 +75,9 @@ def run_active_backfill(usage: DataFrame, subscribers: DataFrame, target: str, s
     order: the first day reloads the target, each later day replaces its own
     partition. A journal under the target records finished days, so a run
     started again with the same ``run_id`` skips them (and never reloads
-    again once the first day is done). ``max_days`` bounds the days written
-    by one invocation.
+    again once the first day is done). A ``run_id`` that comes back with
+    other dates or another lookback is refused before anything is written.
+    ``max_days`` bounds the days written by one invocation.
     """
     first, last = as_date(start), as_date(end)
     if first > last:
@@ -89,11 +90,14 @@ def run_active_backfill(usage: DataFrame, subscribers: DataFrame, target: str, s
     journal = _read_or_empty(spark, journal_path, JOURNAL_SCHEMA).collect()
     steps = {r.step for r in journal}
     done = {r.report_date for r in journal if r.step == "day"}
-    if "staged" not in steps:
+    staged_as = f"staged {first} to {last}, lookback {lookback_days}"
+    if others := {s for s in steps if s.startswith("staged")} - {staged_as}:
+        raise ValueError(f"run {run_id!r} was started for other days: {', '.join(sorted(others))}")
+    if staged_as not in steps:
         report = active_subscribers_range(usage, subscribers, first, last, lookback_days, ("segment",))
         (report.hint("rebalance", "report_date")
          .write.mode("overwrite").partitionBy("report_date").parquet(staging_path))
-        _journal(spark, journal_path, "staged")
+        _journal(spark, journal_path, staged_as)
     staged = spark.read.schema(STAGED_SCHEMA).parquet(staging_path)
     written = 0
     day = first

@@ -20,8 +20,7 @@ from pyspark.sql import types as T
 from subscriber_reports.functions.dates import parse_report_date
 from subscriber_reports.functions.usage import clean_service, event_date
 from subscriber_reports.operators.activity import register_columns, valid_usage
-from subscriber_reports.operators.joins import broadcast_if_small
-from subscriber_reports.session import fresh_path
+from subscriber_reports.session import fresh_path, shared_dir
 from subscriber_reports.sources.tables import read_table
 
 KNOWN_REPORTS = ("active_subscribers", "last_active_update", "usage_summary")
@@ -52,17 +51,28 @@ def _windows(accepted: DataFrame) -> DataFrame:
             .withColumn("first_day", F.date_sub("report_date", F.col("lookback") - 1)))
 
 
+def _asked_usage(usage: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Usage of the days that the accepted requests can touch; a refresh reads everything before its date."""
+    earliest = F.lit("0001-01-01").cast("date")
+    first = F.when(F.col("report") == "last_active_update", earliest).otherwise(
+        F.greatest(F.date_sub("report_date", F.col("lookback") - 1), earliest))
+    low, high = accepted.agg(F.min(first).cast("string"), F.max("report_date").cast("string")).first()
+    if high is None:
+        return usage.where("false")
+    return usage.where(F.to_date("event_time").between(F.lit(low).cast("date"), F.lit(high).cast("date")))
+
+
 def _window_join(days: DataFrame, windows: DataFrame) -> DataFrame:
     """Pair activity days with every requested window that contains them.
 
-    Each window is expanded into its days (one row per day of the window),
-    and activity joins on the day. The expanded windows of one chunk of
-    requests are few, so they are broadcast after a size check and the
-    activity side is never shuffled; past the bound the join shuffles.
+    Each window is expanded into its days, as far as there is activity, and
+    activity joins on the day.
     """
-    window_days = windows.select("report_date", "lookback", F.explode(
-        F.sequence("first_day", "report_date")).alias("activity_date"))
-    return days.join(broadcast_if_small(window_days, 1_000_000), "activity_date")
+    low, high = days.agg(F.min("activity_date"), F.max("activity_date")).first()
+    windows = (windows.withColumn("from", F.greatest("first_day", F.lit(low).cast("date")))
+               .withColumn("to", F.least("report_date", F.lit(high).cast("date"))).where("from <= to"))
+    window_days = windows.select("report_date", "lookback", F.explode(F.sequence("from", "to")).alias("activity_date"))
+    return days.join(window_days, "activity_date")
 
 
 def daily_usage(usage: DataFrame) -> DataFrame:
@@ -127,17 +137,23 @@ def last_active_answers(accepted: DataFrame, per_day: DataFrame, subscribers: Da
             .select("chunk", "request_id", "report_date", "n_changed"))
 
 
-def _finished_chunks(spark: SparkSession, outcomes_path: str) -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(OUTCOME_SCHEMA).parquet(outcomes_path).select("chunk").distinct()
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], "chunk date")
+            return spark.createDataFrame([], schema)
         raise
 
 
-def _replace_chunks(df: DataFrame, path: str) -> None:
-    (df.hint("rebalance", "chunk").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _merge_chunks(df: DataFrame, path: str, todo: DataFrame) -> None:
+    """Write the rows of the requests in ``todo``; other requests of the same chunks keep theirs."""
+    stored = _stored(df.sparkSession, path, df.schema)
+    kept = (stored.join(todo.select("chunk").distinct(), "chunk", "left_semi")
+            .join(todo.select("request_id"), "request_id", "left_anti").select(*df.columns))
+    # The partitions being replaced are read first, so their rows are set aside before writing.
+    rows = df.unionByName(kept).checkpoint()
+    (rows.hint("rebalance", "chunk").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("chunk").parquet(path))
 
 
@@ -150,29 +166,30 @@ def run_request_queue(spark: SparkSession, requests: DataFrame, usage: DataFrame
     ``<out_root>/outcomes`` (written last for a chunk, so a chunk counts as
     finished only once its answers are in place).
     """
+    shared_dir(spark)
     outcomes_path = f"{out_root.rstrip('/')}/outcomes"
-    triaged = triage_requests(requests)
-    pending_chunks = [r.chunk for r in triaged.select("chunk").distinct()
-                      .join(_finished_chunks(spark, outcomes_path), "chunk", "left_anti")
-                      .orderBy("chunk").collect()]
+    finished = _stored(spark, outcomes_path, OUTCOME_SCHEMA).select("request_id")
+    # Set aside, because finishing requests changes which ones are pending.
+    pending = triage_requests(requests).join(finished, "request_id", "left_anti").checkpoint()
+    pending_chunks = [r.chunk for r in pending.select("chunk").distinct().orderBy("chunk").collect()]
     if max_chunks is not None:
         batch, rest = pending_chunks[:max_chunks], pending_chunks[max_chunks:]
     else:
         batch, rest = pending_chunks, []
     if batch:
         chunk_rows = spark.createDataFrame([(c,) for c in batch], "chunk date")
-        todo = triaged.join(broadcast_if_small(chunk_rows), "chunk", "left_semi")
+        todo = pending.join(chunk_rows, "chunk", "left_semi")
         accepted = todo.where(F.col("outcome") == "accepted")
-        per_day = daily_usage(usage).persist(StorageLevel.MEMORY_AND_DISK)
+        per_day = daily_usage(_asked_usage(usage, accepted)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _replace_chunks(active_subscriber_answers(accepted, per_day, subscribers),
-                            f"{out_root}/active_subscribers")
-            _replace_chunks(usage_summary_answers(accepted, per_day), f"{out_root}/usage_summary")
-            _replace_chunks(last_active_answers(accepted, per_day, subscribers), f"{out_root}/last_active_update")
+            _merge_chunks(active_subscriber_answers(accepted, per_day, subscribers),
+                          f"{out_root}/active_subscribers", todo)
+            _merge_chunks(usage_summary_answers(accepted, per_day), f"{out_root}/usage_summary", todo)
+            _merge_chunks(last_active_answers(accepted, per_day, subscribers), f"{out_root}/last_active_update", todo)
         finally:
             per_day.unpersist()
-        _replace_chunks(todo.where(F.col("outcome") == "rejected"), f"{out_root}/rejected")
-        _replace_chunks(todo, outcomes_path)
+        _merge_chunks(todo.where(F.col("outcome") == "rejected"), f"{out_root}/rejected", todo)
+        _merge_chunks(todo, outcomes_path, todo)
     return not rest
 
 

@@ -1,25 +1,10 @@
-"""Join helpers with explicit size checks."""
+"""Joins with keys that many rows share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables (tariff plans, cell sites) are broadcast only while they
-# stay below this many rows; beyond it the planner's shuffle join is used.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check runs a bounded count (``limit(max_rows + 1)``), so it never
-    scans more than the bound; a larger table is returned unmarked and joins
-    by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, parts: int = 16) -> DataFrame:
     """Left join of ``rows`` with a ``lookup`` that has one row per ``key``, for keys that many rows share.

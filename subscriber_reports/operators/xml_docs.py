@@ -16,12 +16,13 @@ def parse_documents(df: DataFrame, content: str = "content", path: str | None =
     return df.withColumn("xml", xml_document(content, path, section, backtrack))
 
 
-def section_children(df: DataFrame, section: str, content: str = "content", path: str | None = "path",
+def section_children(df: DataFrame, section: str, content: str = "content", path: str | None = None,
                      keep: Sequence[str] = ("doc_id",), backtrack: bool = False) -> DataFrame:
     """One row per element child of ``section`` in every readable document.
 
     Malformed, skipped and DOCTYPE documents, and documents whose section is
-    missing or empty, give no rows.
+    missing or empty, give no rows. Files count as hidden by their name only
+    when a ``path`` column is given.
     """
     parsed = parse_documents(df.select(*keep, content, *([path] if path else [])),
                              content, path, section, backtrack)
@@ -30,7 +31,7 @@ def section_children(df: DataFrame, section: str, content: str = "content", path
 
 
 def field_values(df: DataFrame, section: str, fields: Sequence[str], content: str = "content",
-                 path: str | None = "path", keep: Sequence[str] = ("doc_id",),
+                 path: str | None = None, keep: Sequence[str] = ("doc_id",),
                  backtrack: bool = False) -> DataFrame:
     """One row per document: ``ok``, one column per field of ``section`` and ``section_found``.
 

@@ -18,7 +18,6 @@ from subscriber_reports.operators.active import (
     active_subscribers, active_subscribers_range, trailing_active_counts)
 from subscriber_reports.operators.activity import (
     activity_days, as_date, calendar, register_columns, valid_usage)
-from subscriber_reports.operators.joins import broadcast_if_small
 from subscriber_reports.sources.tables import read_table
 
 
@@ -105,7 +104,7 @@ GROUP BY 1, 2
 def active_subscribers_by_cell_region(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct subscribers per day by the region of the cells they used."""
     usage, subs = _usage_and_register(spark, folder)
-    cells = broadcast_if_small(read_table(spark, folder, "cell_sites")
+    cells = (read_table(spark, folder, "cell_sites")
                                .select("cell_id", F.col("region_code").alias("region")))
     per_cell = (valid_usage(usage).where(F.col("cell_id").isNotNull())
                 .select("subscriber_id", event_date().alias("report_date"), "cell_id")
@@ -291,7 +290,7 @@ def tariff_mix_of_active(spark: SparkSession, folder: str, report_date: str = "2
     """Active subscribers on one day by tariff plan, with each plan's share."""
     usage, subs = _usage_and_register(spark, folder)
     by_plan = active_subscribers(usage, subs, report_date, 1, ("tariff_code",))
-    plans = broadcast_if_small(read_table(spark, folder, "tariff_plans").select("tariff_code", "plan_name"))
+    plans = read_table(spark, folder, "tariff_plans").select("tariff_code", "plan_name")
     # One row per tariff code: the share's denominator is a window over a
     # handful of rows.
     total = F.sum("active_subscribers").over(Window.partitionBy())

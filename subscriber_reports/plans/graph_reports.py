@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_reports.operators.graph import connected_components, pagerank
+from subscriber_reports.operators.joins import spread_lookup
 from subscriber_reports.plans.usage_reports import call_pairs
 from subscriber_reports.sources.tables import read_table
 
@@ -23,7 +24,7 @@ def call_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     # component can hold most subscribers, and a window would put all of
     # them in one task.
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comps.join(sizes, "component").select(
+    return spread_lookup(comps, sizes, "component", "node").select(
         F.col("node").alias("subscriber_id"), F.col("component").alias("component_id"), "component_size")
 
 

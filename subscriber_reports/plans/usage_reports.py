@@ -17,7 +17,7 @@ from subscriber_reports.functions.usage import (
     MESSAGE_SERVICES, clean_service, event_date, month_start, normalize_msisdn, switch_of_file)
 from subscriber_reports.operators.activity import (
     as_date, dedupe_records, first_delivery_sql, register_columns, valid_usage)
-from subscriber_reports.operators.joins import broadcast_if_small
+from subscriber_reports.operators.joins import spread_lookup
 from subscriber_reports.operators.sessions import sessionize
 from subscriber_reports.sources.tables import read_table
 
@@ -80,7 +80,7 @@ FROM r WHERE subscriber_id IN (SELECT subscriber_id FROM subscribers) GROUP BY 1
 def cell_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
     """Records and distinct subscribers per known cell and hour."""
     usage, cells = _tables(spark, folder, "usage_records", "cell_sites")
-    known = broadcast_if_small(cells.select("cell_id"))
+    known = cells.select("cell_id")
     rows = usage.where(F.col("event_time").isNotNull() & F.col("cell_id").isNotNull()) \
         .join(known, "cell_id", "left_semi")
     recs = dedupe_records(rows, ["cell_id", "event_time", "subscriber_id"])
@@ -101,7 +101,7 @@ FROM r GROUP BY 1, 2
 def top_cells_per_region(spark: SparkSession, folder: str, top_n: int = 5) -> DataFrame:
     """The cells serving the most distinct subscribers in each region."""
     usage, cells = _tables(spark, folder, "usage_records", "cell_sites")
-    regions = broadcast_if_small(cells.select("cell_id", "region_code"))
+    regions = cells.select("cell_id", "region_code")
     pairs = (usage.where(F.col("cell_id").isNotNull() & F.col("subscriber_id").isNotNull())
              .select("cell_id", "subscriber_id").join(regions, "cell_id").distinct())
     per_cell = pairs.groupBy("region_code", "cell_id").agg(F.count(F.lit(1)).alias("n_subscribers"))
@@ -207,7 +207,7 @@ def data_allowance_overage(spark: SparkSession, folder: str) -> DataFrame:
     used = (_per_subscriber_month(usage, ["service", "volume_kb"])
             .where(clean_service() == "data")
             .groupBy("subscriber_id", "month").agg((F.sum("volume_kb") / 1024.0).alias("used_mb")))
-    allowance = broadcast_if_small(plans.where(F.col("data_mb").isNotNull())
+    allowance = (plans.where(F.col("data_mb").isNotNull())
                                    .select("tariff_code", F.col("data_mb").alias("allowance_mb")))
     return (used.join(register_columns(subs, ["tariff_code"]), "subscriber_id")
             .join(allowance, "tariff_code")
@@ -309,7 +309,7 @@ def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     whole = usage.groupBy(*usage.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_file_record = (whole.groupBy("source_file", "record_id")
                        .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
-    totals = usage.groupBy("record_id").agg(F.count(F.lit(1)).alias("total"))
+    totals = per_file_record.groupBy("record_id").agg(F.sum("rows").alias("total"))
     return (per_file_record.join(totals, "record_id")
             .groupBy("source_file")
             .agg(F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_records"),
@@ -353,8 +353,8 @@ def orphan_reference_report(spark: SparkSession, folder: str) -> DataFrame:
     return (nulls(by_sub, "subscriber_id", "null_subscriber")
             .unionByName(unknown(by_sub, "subscriber_id", subs, "unknown_subscriber"))
             .unionByName(nulls(by_cell, "cell_id", "null_cell"))
-            .unionByName(unknown(by_cell, "cell_id", broadcast_if_small(cells.select("cell_id")), "unknown_cell"))
-            .unionByName(unknown(tariffs, "tariff_code", broadcast_if_small(plans.select("tariff_code")),
+            .unionByName(unknown(by_cell, "cell_id", cells.select("cell_id"), "unknown_cell"))
+            .unionByName(unknown(tariffs, "tariff_code", plans.select("tariff_code"),
                                  "unknown_tariff")))
 
 
@@ -391,16 +391,15 @@ def msisdn_normalize(spark: SparkSession, folder: str) -> DataFrame:
     Rows whose number normalises to NULL ('', 'anonymous') skip the join, so
     they never pile up in the one shuffle partition NULL keys hash to. The
     lookup holds only numbers that occur in usage and in the register; it
-    is broadcast after a size check, so usage rows are not shuffled by
-    number (a short code dialled by everyone would skew that shuffle).
+    is looked up with each number's rows spread over several tasks, because
+    a short code dialled by everyone would otherwise fill one.
     """
     usage, subs = _tables(spark, folder, "usage_records", "subscribers")
     rows = (usage.where(F.col("other_party").isNotNull())
             .select("record_id", "other_party", normalize_msisdn("other_party").alias("normalized")))
     dialled = rows.select("normalized").where(F.col("normalized").isNotNull()).distinct()
     directory = dialled.join(number_directory(subs).withColumnRenamed("msisdn", "normalized"), "normalized")
-    matched = rows.where(F.col("normalized").isNotNull()).join(broadcast_if_small(directory, 5_000_000),
-                                                               "normalized", "left")
+    matched = spread_lookup(rows.where(F.col("normalized").isNotNull()), directory, "normalized", "record_id")
     unmatched = rows.where(F.col("normalized").isNull()) \
         .withColumn("peer_subscriber_id", F.lit(None).cast("long"))
     return matched.unionByName(unmatched).select("record_id", "other_party", "normalized",
@@ -440,16 +439,15 @@ def call_pairs(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
                        F.count_if(F.col("svc").isin(*MESSAGE_SERVICES)).alias("n_messages"),
                        F.coalesce(F.sum(F.when(F.col("duration_s") > 0, F.col("duration_s"))),
                                   F.lit(0)).cast("long").alias("talk_seconds")))
-    # Only dialled numbers that belong to subscribers are looked up; that set
-    # is broadcast after a size check. It is taken straight from the scan
-    # (one column, combined map-side), not from the deduplicated records.
+    # Only dialled numbers that belong to subscribers are looked up. They are taken straight from the
+    # scan (one column, combined map-side), not from the deduplicated records.
     dialled = (usage.where((F.col("direction") == "out") & F.col("other_party").isNotNull())
                .select(normalize_msisdn("other_party").alias("normalized"))
                .where(F.col("normalized").isNotNull()).distinct())
     directory = dialled.join(number_directory(subscribers).select(
         F.col("msisdn").alias("normalized"), F.col("peer_subscriber_id").alias("callee_id")), "normalized")
     callers = subscribers.select(F.col("subscriber_id").alias("caller_id"))
-    return (per_number.join(broadcast_if_small(directory, 5_000_000), "normalized")
+    return (spread_lookup(per_number, directory, "normalized", "caller_id").where("callee_id is not null")
             .join(callers, "caller_id", "left_semi")
             .groupBy("caller_id", "callee_id")
             .agg(F.sum("n_calls").alias("n_calls"), F.sum("n_messages").alias("n_messages"),

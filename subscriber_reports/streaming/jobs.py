@@ -70,10 +70,10 @@ def stream_usage_dedup(usage: DataFrame, checkpoint: str, sink: str) -> None:
     """Keep each record's first delivery as usage files arrive in load order.
 
     Each micro-batch keeps its own first delivery per record, then drops the
-    records already kept by earlier batches. Kept rows are stored by event
-    day, and copies of a record share their event time, so the check reads
-    only the days present in the batch. A replayed batch finds its own rows
-    already kept and adds nothing.
+    records already kept by earlier batches, whatever their event time: a
+    correction may move a record to another day. The check reads one column
+    of the stored rows. A replayed batch finds its own rows already kept and
+    adds nothing.
     """
     cols = [c for c in USAGE_RECORDS.fieldNames()]
 
@@ -82,13 +82,8 @@ def stream_usage_dedup(usage: DataFrame, checkpoint: str, sink: str) -> None:
         first = dedupe_records(batch.select(*cols)).withColumn("event_date", event_date())
         first = first.persist()
         try:
-            days = [r.event_date for r in first.select("event_date").distinct().collect()]
-            kept = read_changelog(spark, sink, T.StructType(
-                USAGE_RECORDS.fields + [T.StructField("event_date", T.DateType())]))
-            in_days = F.col("event_date").isin([d for d in days if d is not None])
-            if None in days:
-                in_days = in_days | F.col("event_date").isNull()
-            seen = kept.where(in_days).select("record_id")
+            seen = read_changelog(spark, sink, T.StructType(
+                USAGE_RECORDS.fields + [T.StructField("event_date", T.DateType())])).select("record_id")
             fresh = first.join(seen, "record_id", "left_anti")
             (fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "event_date")
              .write.mode("append").partitionBy("event_date").parquet(sink))

@@ -20,10 +20,11 @@ def lenient_model(text: str | None) -> dt.date | None:
     if not m:
         return None
     day, month, year = (int(g) for g in m.groups())
-    if not 1 <= year <= 9990:
-        return None
     y, mo = year + (month - 1) // 12, (month - 1) % 12 + 1
-    return dt.date(y, mo, 1) + dt.timedelta(days=day - 1)
+    try:
+        return dt.date(y, mo, 1) + dt.timedelta(days=day - 1)
+    except (ValueError, OverflowError):
+        return None
 
 
 def strict_model(text: str | None) -> dt.date | None:

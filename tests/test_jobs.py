@@ -36,7 +36,7 @@ def test_usage_ingest_matches_sql_and_reruns_cleanly(spark, sf_dir, odd_dir):
 def test_xml_profile_ingest_keeps_readable_documents(spark, sf_dir):
     profiles = ingest_jobs.xml_profile_ingest_job(spark, sf_dir)
     values = xr.xml_field_value(spark, sf_dir).where("ok").drop("ok")
-    docs = read_table(spark, sf_dir, "xml_docs").select("doc_id", "path")
+    docs = read_table(spark, sf_dir, "xml_docs").select("doc_id", "path").where(~F.col("path").rlike("/[_.][^/]*$"))
     expected = values.join(docs, "doc_id").select("doc_id", "path", "msisdn", "segment", "tariff", "region")
     assert _sorted(profiles.collect()) == _sorted(expected.collect())
 
@@ -137,3 +137,59 @@ def test_reloading_twice_gives_the_same_target(spark, sf_dir):
     once = _sorted(read_report(spark, target).collect(), 3)
     reload_report(day, target)
     assert _sorted(read_report(spark, target).collect(), 3) == once == _sorted(day.collect(), 3)
+
+
+def _usage_rows(spark, *rows):
+    """Made-up usage rows: record, subscriber, event day of February, load day of February, file."""
+    usage = [(record, subscriber, dt.datetime(2024, 2, day) if day else None, "voice", dt.datetime(2024, 2, loaded), file)
+             for record, subscriber, day, loaded, file in rows]
+    frame = spark.createDataFrame(usage, "record_id long, subscriber_id long, event_time timestamp_ntz, service string, "
+                                         "loaded_at timestamp_ntz, source_file string")
+    path = _scratch("delivery")
+    columns = [F.col(f.name) if f.name in frame.columns else F.lit(None).cast(f.dataType).alias(f.name)
+               for f in ingest_jobs.USAGE_RECORDS.fields]
+    frame.select(*columns).write.mode("overwrite").parquet(path)
+    return path
+
+
+def test_deliveries_add_up(spark):
+    first = _usage_rows(spark, (1, 7, 1, 3, "a"), (2, 7, 1, 3, "a"), (3, None, 1, 3, "a"), (4, 7, 9, 8, "a"), (9, 8, 2, 3, "a"))
+    # A late row for an old day, a re-delivery of a set-aside record, and an earlier copy with another event day.
+    second = _usage_rows(spark, (5, 7, 1, 9, "b"), (3, 7, 1, 9, "b"), (4, 7, 4, 2, "b"), (6, 7, None, 9, "b"))
+    subscribers = spark.createDataFrame([(7,)], "subscriber_id long")
+
+    def ingest(*deliveries):
+        out = _scratch("ingest")
+        for paths in deliveries:
+            ingest_jobs.ingest_usage(spark, paths, subscribers, f"{out}/clean", f"{out}/quarantine")
+        return (_sorted(ingest_jobs.read_clean_usage(spark, f"{out}/clean").collect()),
+                _sorted(ingest_jobs.read_quarantine(spark, f"{out}/quarantine").collect()))
+
+    together = ingest([first, second])
+    assert ([r[0] for r in together[0]], [r[0] for r in together[1]]) == ([1, 2, 4, 5], [3, 6, 9])
+    assert ingest([first], [second]) == ingest([second], [first], [first]) == together
+
+
+def test_later_requests_for_a_finished_day(spark, sf_dir):
+    out, day = _scratch("queue"), dt.datetime(2024, 3, 1, 8)
+    rows = [(1, "active_subscribers", "15.02.2024", False, 2_000_000_000, day, "x"), (2, "nonsense", "15.02.2024", False, 1, day, "x"),
+            (3, "usage_summary", "15.02.2024", False, 1, day, "x"), (4, "active_subscribers", "16.02.2024", False, 1, day, "x")]
+    requests = spark.createDataFrame(rows, read_table(spark, sf_dir, "report_requests").schema)
+    tables = read_table(spark, sf_dir, "usage_records"), read_table(spark, sf_dir, "subscribers"), out
+    for asked in ("request_id <= 2", "request_id >= 3", "true"):
+        assert request_queue.run_request_queue(spark, requests.where(asked), *tables)
+    outcomes = request_queue.read_outcomes(spark, out).collect()
+    assert sorted((r.request_id, r.outcome) for r in outcomes) == [(1, "accepted"), (2, "rejected"), (3, "accepted"), (4, "accepted")]
+    answered = spark.read.parquet(f"{out}/active_subscribers").groupBy("request_id", "segment").count().collect()
+    assert {r.request_id for r in answered} == {1, 4} and all(r["count"] == 1 for r in answered)
+
+
+def test_a_backfill_run_keeps_its_dates(spark, sf_dir):
+    target = _scratch("backfill")
+    tables = read_table(spark, sf_dir, "usage_records"), read_table(spark, sf_dir, "subscribers"), target
+    report_jobs.run_active_backfill(*tables, "2024-02-01", "2024-02-02", 1, "r")
+    before = _sorted(read_report(spark, target).collect())
+    for start, end, lookback in (("2024-02-03", "2024-02-04", 1), ("2024-02-01", "2024-02-02", 7)):
+        with pytest.raises(ValueError, match="other days"):
+            report_jobs.run_active_backfill(*tables, start, end, lookback, "r")
+    assert before and _sorted(read_report(spark, target).collect()) == before

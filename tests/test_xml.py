@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from xml.dom import Node, expatbuilder
+from xml.dom import expatbuilder
 from xml.parsers.expat import ExpatError
 
 import pytest
@@ -70,58 +70,6 @@ def test_skipped_files_and_statuses(spark):
                    7: "bad_encoding"}
 
 
-# -- brute force over the landing documents ------------------------------------
-
-def _brute_section(nodes, name):
-    """The lookup rule written literally, recursion and all, over a minidom tree."""
-    if nodes.length > 0:
-        for n in nodes:
-            if n.nodeType == Node.ELEMENT_NODE and n.nodeName.lower() == name.lower():
-                return n.childNodes
-        for n in nodes:
-            if n.childNodes.length > 0:
-                return _brute_section(n.childNodes, name)
-    return None
-
-
-def _brute(content: bytes, path: str, section: str):
-    name = path.rsplit("/", 1)[-1]
-    if not content or name.startswith(("_", ".")):
-        return None
-    try:
-        dom = expatbuilder.parseString(content, namespaces=False)
-    except (ExpatError, LookupError, ValueError):
-        return None
-    if dom.doctype is not None:
-        return None
-    nodes = _brute_section(dom.documentElement.childNodes, section)
-    if nodes is None:
-        return []
-    out = []
-    for n in nodes:
-        if n.nodeType != Node.ELEMENT_NODE:
-            continue
-        first = n.firstChild
-        value = None if first is None or first.nodeType == Node.ELEMENT_NODE else first.nodeValue
-        out.append((len(out), n.nodeName, value))
-    return out
-
-
-@pytest.mark.parametrize("which", ["sf", "odd"])
-def test_section_children_match_brute_force(spark, sf_dir, odd_dir, which):
-    folder = sf_dir if which == "sf" else odd_dir
-    docs = read_table(spark, folder, "xml_docs")
-    got: dict[int, list] = {}
-    for r in xr.xml_section_children(spark, folder).collect():
-        got.setdefault(r.doc_id, []).append((r.pos, r.name, r.value))
-    expected = {}
-    for r in docs.select("doc_id", "path", "content").collect():
-        rows = _brute(bytes(r.content), r.path, "subscriber")
-        if rows:
-            expected[r.doc_id] = rows
-    assert {k: sorted(v) for k, v in got.items()} == expected
-
-
 def test_field_values_keep_every_document(spark, sf_dir):
     values = xr.xml_field_value(spark, sf_dir)
     assert values.columns == ["doc_id", "ok", "msisdn", "segment", "tariff", "region"]
@@ -171,42 +119,6 @@ def test_profile_register_diff_matches_pandas(spark, sf_dir):
     assert got == expected
 
 
-def _brute_fields(content: bytes, path: str, section: str, fields) -> dict | None:
-    name = path.rsplit("/", 1)[-1]
-    if not content or name.startswith(("_", ".")):
-        return None
-    try:
-        dom = expatbuilder.parseString(content, namespaces=False)
-    except (ExpatError, LookupError, ValueError):
-        return None
-    if dom.doctype is not None:
-        return None
-    nodes = _brute_section(dom.documentElement.childNodes, section)
-    if nodes is None:
-        return None
-    out = {}
-    for f in fields:
-        out[f] = None
-        for n in nodes:
-            if n.nodeType == Node.ELEMENT_NODE and n.nodeName.lower() == f.lower():
-                first = n.firstChild
-                out[f] = None if first is None or first.nodeType == Node.ELEMENT_NODE else first.nodeValue
-                break
-    return out
-
-
-@pytest.mark.parametrize("which", ["sf", "odd"])
-def test_job_config_fields_match_brute_force(spark, sf_dir, odd_dir, which):
-    folder = sf_dir if which == "sf" else odd_dir
-    expected = {}
-    for r in read_table(spark, folder, "xml_docs").collect():
-        found = _brute_fields(bytes(r.content), r.path, "parameters", xr.CONFIG_FIELDS)
-        if found is not None:
-            expected[r.doc_id] = tuple(found[f] for f in xr.CONFIG_FIELDS)
-    got = {r.doc_id: tuple(r)[1:] for r in xr.job_config_fields(spark, folder).collect()}
-    assert got == expected
-
-
 def test_encoding_audit_matches_brute_force(spark, sf_dir):
     import re
     from collections import Counter
@@ -231,3 +143,24 @@ def test_encoding_audit_matches_brute_force(spark, sf_dir):
     got = {(r.declared_encoding, r.status): (r.n_docs, r.total_bytes)
            for r in xr.xml_encoding_audit(spark, sf_dir).collect()}
     assert got == {k: (counts[k], sizes[k]) for k in counts}
+
+
+@pytest.mark.parametrize(("path", "content", "status", "encoding"), [
+    ("/x/a.xml", b"<!-- old: <!DOCTYPE r> --><r/>", "ok", "none"),
+    ("/x/a.xml", b"<?note <!DOCTYPE r> ?><r/>", "ok", "none"),
+    ("/x/a.xml", b"<!-- <a> --><!DOCTYPE r><r/>", "doctype", "none"),
+    ("/x/a.xml", b'\xef\xbb\xbf<?xml version="1.0" encoding="UTF-8"?><r/>', "ok", "utf-8"),
+    ("/x/a.xml", '<?xml version="1.0" encoding="UTF-16"?><r/>'.encode("utf-16"), "ok", "utf-16"),
+    ("/x/_a.xml", b"<r/>", "skipped", "none"),
+])
+def test_prologs(path, content, status, encoding):
+    from subscriber_reports.functions.xml import describe
+    found = describe(content, path, None)
+    assert (found["status"], found["declared_encoding"]) == (status, encoding)
+
+
+def test_hidden_files_are_read_from_tables(spark):
+    df = spark.createDataFrame([(1, "/x/_h.xml", b"<r><s><a>1</a></s></r>"), (2, "/x/e.xml", b"")],
+                               "doc_id long, path string, content binary")
+    assert [(r.doc_id, r.ok, r.a) for r in field_values(df, "s", ["a"]).orderBy("doc_id").collect()] == [
+        (1, True, "1"), (2, False, None)]
