@@ -17,10 +17,13 @@ import regex
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: White space as the word pattern understands it (Unicode White_Space).
 _SPACE = r"\t-\r \x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-#: Stretches that the word pattern never reads across: white space with the non-space run behind it.
-STRETCHES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Entries a cache holds before it starts afresh; bounds memory on endless vocabularies.
-CACHE_ENTRIES = 500_000
+#: ASCII punctuation but the apostrophe, which can go with the letters behind it.
+_MARKS = r"!-&(-/:-@\[-`{-~"
+#: Stretches that the word pattern never reads across: white space with the non-space run behind it,
+#: which ends early where punctuation follows plain letters, so that "end" and "end." share an entry.
+STRETCHES = re.compile(f"[{_SPACE}]*+(?:[A-Za-z]++(?=[{_MARKS}])|[^{_SPACE}]+)|[{_SPACE}]+")
+#: Entries a cache holds before it starts afresh; bounds memory (about 200 MB) on endless vocabularies.
+CACHE_ENTRIES = 1_000_000
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -64,6 +67,8 @@ class WordCache:
         self.words = _Remembered(self._word)
 
     def _word(self, word: str):
+        if word.isascii() and word.isprintable():
+            return self.of_word(word.replace(" ", _ALPHABET[0x20]))
         return self.of_word(word.encode().decode("latin-1").translate(_ALPHABET))
 
     def _stretch(self, text: str):

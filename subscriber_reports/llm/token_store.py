@@ -55,9 +55,9 @@ class WaveletMatrix:
             running = np.cumsum(np.bitwise_count(packed).reshape(-1, _BLOCK // 8).sum(axis=1), dtype=np.uint32)
             planes.append(packed)
             counts.append(np.concatenate((np.zeros(1, np.uint32), running)))
-            low = values[~ones]
+            low = np.compress(~ones, values)
             zeros.append(len(low))
-            values = np.concatenate((low, values[ones]))
+            values = np.concatenate((low, np.compress(ones, values)))
         return cls(len(values), zeros, planes, counts)
 
     def to_bytes(self) -> bytes:
@@ -139,8 +139,8 @@ class WaveletMatrix:
         for level in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.n).view(bool)
             upper = np.empty_like(values)
-            upper[~ones] = values[:self.zeros[level]]
-            upper[ones] = values[self.zeros[level]:] | (1 << (len(self.planes) - 1 - level))
+            upper[np.flatnonzero(~ones)] = values[:self.zeros[level]]
+            upper[np.flatnonzero(ones)] = values[self.zeros[level]:] | (1 << (len(self.planes) - 1 - level))
             values = upper
         return values
 
@@ -152,12 +152,11 @@ def encoder(spec: str) -> tuple[WordCache, np.dtype, int]:
     kind = np.dtype("<u2" if levels <= 16 else "<u4")
     model = tokenizer.model
 
-    def packed(ids: list[int]) -> bytes:
-        return b"".join([id.to_bytes(kind.itemsize, "little") for id in ids])
+    packed = [id.to_bytes(kind.itemsize, "little") for id in range(1 << levels)]
 
     added = [t["content"] for t in json.loads(spec)["added_tokens"]]
-    return WordCache(added, lambda word: packed([t.id for t in model.tokenize(word)]),
-                     lambda token: packed([tokenizer.token_to_id(token)]), b"".join), kind, levels
+    return WordCache(added, lambda word: b"".join([packed[t.id] for t in model.tokenize(word)]),
+                     lambda token: packed[tokenizer.token_to_id(token)], b"".join), kind, levels
 
 
 def _write_shards(shared, end_id: int, shard_tokens: int):
@@ -216,10 +215,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, shard, doc_ids, lengths, tokens in zip(*batch.columns, strict=True):
-            ids = WaveletMatrix.from_bytes(tokens.as_py()).decode()
+            ids = WaveletMatrix.from_bytes(tokens.as_py()).decode().astype("<u4")
             ends = np.cumsum(lengths.values.to_numpy())
             starts = np.concatenate(([0], ends[:-1]))
-            sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(starts, ends, strict=True)]
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends, strict=True)]
             n = len(ends)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, part.as_py()), pa.int32()), pa.array(np.full(n, shard.as_py()), pa.int32()),
