@@ -1,78 +1,140 @@
-"""Running the reports named by job configuration documents.
-
-A configuration document names the SQL file of a report (``sqlFullFilePath``)
-and the table its rows go to (``insertTable``). Documents are matched to
-the stored SQL files with a join; each distinct (file, target) pair then
-runs once for the report date, its parameters bound by Spark, and its rows
-are appended to the target with the run's date and time. Pairs whose file
-is missing, does not decode, holds other than one statement, or fails are
-reported with the reason instead of stopping the other runs.
+"""Report runs as configured by job documents.
+
+A run's document names the SQL file of a report (``sqlFullFilePath``) and the
+table its rows go to (``insertTable``). Runs are worked off in order. Each
+report is computed once and stored before its target is touched, so a run that
+fails leaves every target as it was, and the runs behind it go on.
+
+Targets are versioned folders or tables of a database; which ones, and under
+what connection, is decided by the caller at run time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import re
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from subscriber_reports.functions.dates import parse_report_date
 from subscriber_reports.functions.sql_text import sql_text
-from subscriber_reports.operators.activity import as_date
 from subscriber_reports.plans.sql_reports import REPORT_TABLES
 from subscriber_reports.plans.xml_reports import config_fields
-from subscriber_reports.session import fresh_path
+from subscriber_reports.session import fresh_path, shared_dir
+from subscriber_reports.sinks.versioned import commit_version, current_version, read_current
+from subscriber_reports.sources.jdbc import write_jdbc_table
+from subscriber_reports.sources.sql_files import parses_as_query
 from subscriber_reports.sources.tables import read_table, register_views
 
-RUN_SCHEMA = T.StructType([
-    T.StructField("insert_table", T.StringType()), T.StructField("sql_path", T.StringType()),
-    T.StructField("n_documents", T.LongType()), T.StructField("report_date", T.DateType()),
-    T.StructField("status", T.StringType()), T.StructField("rows_written", T.LongType()),
-    T.StructField("error", T.StringType())])
-
-
-def target_folder(targets_root: str, insert_table: str) -> str:
-    """Folder of a named target table under ``targets_root`` (name kept to safe characters)."""
-    return f"{targets_root.rstrip('/')}/{re.sub(r'[^A-Za-z0-9_.-]', '_', insert_table)}"
-
-
-def run_configured_reports(spark: SparkSession, docs: DataFrame, sql_files: DataFrame, report_date: dt.date | str,
-                           targets_root: str) -> DataFrame:
-    """Run every configured report for ``report_date``; one summary row per (file, target)."""
-    day = as_date(report_date)
-    configs = (config_fields(docs).where(F.col("sqlFullFilePath").isNotNull() & F.col("insertTable").isNotNull())
-               .groupBy(F.col("insertTable").alias("insert_table"), F.col("sqlFullFilePath").alias("sql_path"))
-               .agg(F.count(F.lit(1)).alias("n_documents")))
-    files = sql_files.select(F.col("path").alias("sql_path"), sql_text("content", "encoding").alias("s"))
-    # One row per configured (file, target) pair: the statements travel to
-    # the driver because that is where Spark parses SQL.
-    plans = configs.join(files, "sql_path", "left").select(
-        "insert_table", "sql_path", "n_documents", F.col("s.decodes").alias("decodes"),
-        F.col("s.statements").alias("statements"), F.col("s").isNull().alias("missing")).collect()
-    results = []
-    for p in plans:
-        status, written, error = "ok", None, None
-        if p.missing:
-            status = "missing_file"
-        elif not p.decodes:
-            status = "does_not_decode"
-        elif len(p.statements) != 1:
-            status, error = "not_one_statement", f"{len(p.statements)} statements"
+log = logging.getLogger(__name__)
+
+TARGET_SCHEMA = T.StructType([
+    T.StructField("report_date", T.DateType()), T.StructField("group_value", T.StringType()),
+    T.StructField("active_subscribers", T.LongType())])
+RUN_SCHEMA = "run_id long, target string, sql_path string, report_date date, rows_written long, error string"
+
+#: Stores report rows in the named target; the flag tells whether to clear it first.
+Store = Callable[[DataFrame, str, bool], None]
+
+
+def target_folder(root: str, target: str) -> str:
+    """Folder of a named target under ``root``; bytes that are unsafe in paths are written as ``%XX``."""
+    safe = re.sub(r"[^A-Za-z0-9_.-]", lambda m: "".join(f"%{b:02X}" for b in m[0].encode()), target)
+    return f"{root.rstrip('/')}/target={safe}"
+
+
+def folder_targets(root: str) -> Store:
+    """Targets as versioned tables under ``root``."""
+
+    def store(rows: DataFrame, target: str, reload: bool) -> None:
+        path = target_folder(root, target)
+        latest = None if reload else current_version(rows.sparkSession, path)
+        if latest is None:
+            commit_version(rows.sparkSession, path, rows, note="reload" if reload else "append")
         else:
-            try:
-                rows = spark.sql(p.statements[0], args={"report_date": day})
-                stamped = rows.withColumn("run_date", F.lit(day)).withColumn("loaded_at", F.localtimestamp())
-                stamped.write.mode("append").parquet(target_folder(targets_root, p.insert_table))
-                written = rows.count()
-            except Exception as err:
-                status, error = "failed", str(err).splitlines()[0][:500]
-        results.append((p.insert_table, p.sql_path, p.n_documents, day, status, written, error))
+            rows.write.mode("append").parquet(latest[1])
+
+    return store
+
+
+def database_targets(url: str, properties: dict[str, str] | None = None) -> Store:
+    """Targets as tables of their own names in the database at ``url``."""
+    return lambda rows, target, reload: write_jdbc_table(rows, url, target, reload, properties)
+
+
+def report_rows(spark: SparkSession, statement: str, day: dt.date) -> DataFrame:
+    """The rows of a report query for ``day``, refused unless they fit a target."""
+    if not parses_as_query(spark, statement, ["report_date"]):
+        raise ValueError("the statement is not a query")
+    rows = spark.sql(statement, args={"report_date": day})
+    names, types = [c.lower() for c in rows.columns], [f.dataType for f in rows.schema.fields]
+    if (len(names) != 3 or (names[0], names[2]) != ("report_date", "active_subscribers")
+            or not isinstance(types[0], T.DateType) or not isinstance(types[2], T.IntegralType)):
+        raise ValueError(f"columns do not fit the target: {rows.schema.simpleString()}")
+    return rows.toDF(*TARGET_SCHEMA.fieldNames()).select(
+        *[F.col(f.name).cast(f.dataType) for f in TARGET_SCHEMA.fields])
+
+
+def run_configured_reports(runs: DataFrame, sql_files: DataFrame, store: Store) -> DataFrame:
+    """Work through ``runs`` in the order of ``run_id``; one row per run, with the reason if it failed.
+
+    ``runs`` has ``run_id, config_path, config, date_text, reload``. A NULL
+    ``reload`` appends. Of several SQL files with the same path the one with
+    the smallest ``file_id`` counts. Reports read the registered views.
+    """
+    spark = runs.sparkSession
+    shared_dir(spark)
+    settings = config_fields(runs.select(F.col("run_id").alias("doc_id"), F.col("config_path").alias("path"),
+                                         F.col("config").alias("content")))
+    files = (sql_files.groupBy(F.col("path").alias("sqlFullFilePath"))
+             .agg(F.min_by(F.struct("content", "encoding"), "file_id").alias("file"))
+             .select("sqlFullFilePath", sql_text("file.content", "file.encoding").alias("sql")))
+    # Spark parses SQL on the driver, so the statements of the runs travel there.
+    plans = (runs.select("run_id", "reload", parse_report_date("date_text").alias("day"))
+             .join(settings.withColumnRenamed("doc_id", "run_id").withColumn("readable", F.lit(True)), "run_id", "left")
+             .join(files, "sqlFullFilePath", "left").orderBy("run_id").collect())
+    results = []
+    for run in plans:
+        written = error = None
+        try:
+            if not run.readable:
+                raise ValueError("the document cannot be read or has no parameters")
+            if not (run.insertTable or "").strip() or not (run.sqlFullFilePath or "").strip():
+                raise ValueError("the document names no target or no SQL file")
+            if run.day is None:
+                raise ValueError("the date text is not a date")
+            if run.sql is None or not run.sql.decodes:
+                raise ValueError("the SQL file is missing" if run.sql is None else "the SQL file does not decode")
+            if len(run.sql.statements) != 1:
+                raise ValueError(f"the SQL file holds {len(run.sql.statements)} statements")
+            rows = report_rows(spark, run.sql.statements[0], run.day).checkpoint()
+            store(rows, run.insertTable, bool(run.reload))
+            written = rows.count()
+        except Exception as failure:
+            error = (str(failure).splitlines() or [type(failure).__name__])[0][:500]
+            log.warning("report run %s failed: %s", run.run_id, error)
+        results.append((run.run_id, run.insertTable, run.sqlFullFilePath, run.day, written, error))
     return spark.createDataFrame(results, RUN_SCHEMA)
 
 
-def config_driven_report_run(spark: SparkSession, folder: str, report_date: str = "2024-02-15") -> DataFrame:
-    """Run the reports configured in the landing XML of ``folder`` into fresh targets; return the run summary."""
+def read_targets(spark: SparkSession, root: str, targets: list[str]) -> DataFrame:
+    """``target`` and the stored rows of each named target under ``root``."""
+    parts = [read_current(spark, target_folder(root, t), TARGET_SCHEMA).select(F.lit(t).alias("target"), "*")
+             for t in targets]
+    nothing = spark.createDataFrame([], T.StructType([T.StructField("target", T.StringType()), *TARGET_SCHEMA.fields]))
+    return reduce(DataFrame.unionByName, parts, nothing)
+
+
+def config_driven_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Work through the ``config_runs`` table into empty targets and return what all targets hold afterwards."""
     register_views(spark, folder, REPORT_TABLES)
-    return run_configured_reports(spark, read_table(spark, folder, "xml_docs"), read_table(spark, folder, "sql_files"),
-                                  report_date, fresh_path(spark, "configured-targets"))
+    root = fresh_path(spark, "configured-targets")
+    summary = run_configured_reports(read_table(spark, folder, "config_runs"), read_table(spark, folder, "sql_files"),
+                                     folder_targets(root))
+    done = summary.where("error is null").select("target").distinct().orderBy("target").collect()
+    return read_targets(spark, root, [r.target for r in done])

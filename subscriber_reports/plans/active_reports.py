@@ -260,6 +260,40 @@ GROUP BY 1
 """
 
 
+def weekly_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Of each week's newcomers, how many are active in each later week.
+
+    Subscribers belong to the week (from Monday) of their first activity. A
+    subscriber's distinct weeks fit in one short array, so one grouping gives
+    both the cohort and the later weeks.
+    """
+    usage, subs = _usage_and_register(spark, folder)
+    weeks = (activity_days(usage, subs).groupBy("subscriber_id")
+             .agg(F.collect_set(F.trunc("activity_date", "week")).alias("weeks")))
+    counts = (weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+              .agg(F.count(F.lit(1)).alias("active")))
+    # All of a cohort is active in its own week, so the largest count is its size.
+    size = F.max("active").over(Window.partitionBy("cohort_week"))
+    return (counts.withColumn("cohort_size", size)
+            .select("cohort_week", "weeks_later", "cohort_size", "active",
+                    (F.col("active") / F.col("cohort_size")).alias("retention")))
+
+
+WEEKLY_RETENTION_COHORTS_SQL = """
+WITH act AS (
+  SELECT DISTINCT u.subscriber_id, CAST(date_trunc('week', u.event_time) AS DATE) AS w
+  FROM usage_records u JOIN subscribers s ON s.subscriber_id = u.subscriber_id
+  WHERE u.event_time IS NOT NULL),
+f AS (SELECT subscriber_id, MIN(w) AS c FROM act GROUP BY 1),
+n AS (SELECT c, COUNT(*) AS size FROM f GROUP BY 1)
+SELECT f.c AS cohort_week, CAST((a.w - f.c) // 7 AS INTEGER) AS weeks_later, n.size AS cohort_size,
+       COUNT(*) AS active, COUNT(*) / CAST(n.size AS DOUBLE) AS retention
+FROM act a JOIN f ON f.subscriber_id = a.subscriber_id JOIN n ON n.c = f.c
+GROUP BY 1, 2, 3
+"""
+
+
 # -- register breakdowns -------------------------------------------------------
 
 def account_active_lines(spark: SparkSession, folder: str, start: str = "2024-03-01",

@@ -331,31 +331,37 @@ FROM f JOIN d ON d.source_file = f.source_file LEFT JOIN sh ON sh.source_file =
 
 
 def orphan_reference_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and distinct values whose references do not resolve, one row per check."""
+    """Rows and distinct values whose references do not resolve, one row per check.
+
+    One scan of usage gives both of its references; each is counted per value
+    before the lookup, so a value that many rows share is looked up once.
+    """
     usage, subs, cells, plans = _tables(spark, folder, "usage_records", "subscribers", "cell_sites",
                                         "tariff_plans")
-    by_sub = usage.groupBy("subscriber_id").agg(F.count(F.lit(1)).alias("n"))
-    by_cell = usage.groupBy("cell_id").agg(F.count(F.lit(1)).alias("n"))
-    zero = F.lit(0).cast("long")
-
-    def nulls(df: DataFrame, key: str, name: str) -> DataFrame:
-        return df.agg(F.lit(name).alias("check"),
-                      F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), zero).alias("n_rows"),
-                      zero.alias("n_values"))
-
-    def unknown(df: DataFrame, key: str, ref: DataFrame, name: str) -> DataFrame:
-        missing = df.where(F.col(key).isNotNull()).join(ref.select(key), key, "left_anti")
-        return missing.agg(F.lit(name).alias("check"), F.coalesce(F.sum("n"), zero).alias("n_rows"),
-                           F.count(F.lit(1)).alias("n_values"))
-
-    tariffs = subs.where(F.col("tariff_code").isNotNull()).groupBy("tariff_code") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    return (nulls(by_sub, "subscriber_id", "null_subscriber")
-            .unionByName(unknown(by_sub, "subscriber_id", subs, "unknown_subscriber"))
-            .unionByName(nulls(by_cell, "cell_id", "null_cell"))
-            .unionByName(unknown(by_cell, "cell_id", cells.select("cell_id"), "unknown_cell"))
-            .unionByName(unknown(tariffs, "tariff_code", plans.select("tariff_code"),
-                                 "unknown_tariff")))
+
+    def reference(kind: str, key: str) -> F.Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("value"))
+
+    used = (usage.select(F.inline(F.array(reference("subscriber", "subscriber_id"), reference("cell", "cell_id"))))
+            .unionByName(subs.select(F.inline(F.array(reference("tariff", "tariff_code")))))
+            .groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n")))
+    known = (subs.select(F.inline(F.array(reference("subscriber", "subscriber_id"))))
+             .unionByName(cells.select(F.inline(F.array(reference("cell", "cell_id")))))
+             .unionByName(plans.select(F.inline(F.array(reference("tariff", "tariff_code")))))
+             .distinct().withColumn("known", F.lit(True)))
+    # NULL matches nothing, so it stays here beside the unknown values. An anti join would be
+    # planned before the counting, on all rows.
+    unresolved = used.join(known, ["kind", "value"], "left").where(F.col("known").isNull())
+
+    def check(name: str, kind: str, null: bool) -> F.Column:
+        hit = (F.col("kind") == kind) & (F.col("value").isNull() == F.lit(null))
+        return F.struct(F.lit(name).alias("check"), F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0)).alias("n_rows"),
+                        F.count(F.when(hit, F.col("value"))).alias("n_values"))
+
+    return unresolved.agg(F.array(
+        check("null_subscriber", "subscriber", True), check("unknown_subscriber", "subscriber", False),
+        check("null_cell", "cell", True), check("unknown_cell", "cell", False),
+        check("unknown_tariff", "tariff", False)).alias("checks")).select(F.inline("checks"))
 
 
 ORPHAN_REFERENCE_REPORT_SQL = """

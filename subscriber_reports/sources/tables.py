@@ -68,6 +68,10 @@ DAILY_ACTIVE_HISTORY = _schema(
     ("report_date", T.DateType()), ("segment", T.StringType()),
     ("active_subscribers", T.LongType()), ("loaded_at", _NTZ))
 
+CONFIG_RUNS = _schema(
+    ("run_id", T.LongType()), ("config_path", T.StringType()), ("config", T.BinaryType()),
+    ("date_text", T.StringType()), ("reload", T.BooleanType()))
+
 SCHEMAS: dict[str, T.StructType] = {
     "usage_records": USAGE_RECORDS,
     "subscribers": SUBSCRIBERS,
@@ -79,6 +83,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "tariff_plans": TARIFF_PLANS,
     "sql_files": SQL_FILES,
     "daily_active_history": DAILY_ACTIVE_HISTORY,
+    "config_runs": CONFIG_RUNS,
 }
 
 

@@ -25,6 +25,7 @@ CASES = [
     (ar.tariff_mix_of_active, ar.TARIFF_MIX_OF_ACTIVE_SQL),
     (ar.time_to_first_use, ar.TIME_TO_FIRST_USE_SQL),
     (ar.late_arrival_restatement, ar.LATE_ARRIVAL_RESTATEMENT_SQL),
+    (ar.weekly_retention_cohorts, ar.WEEKLY_RETENTION_COHORTS_SQL),
     (ar.report_target_audit, ar.REPORT_TARGET_AUDIT_SQL),
 ]
 

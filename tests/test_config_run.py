@@ -1,34 +1,80 @@
-"""Configuration documents naming stored SQL files, run end to end."""
+"""Configured report runs: reload, append, refusals, and targets in folders or a database."""
 
 from __future__ import annotations
 
-import tempfile
-
-from subscriber_reports.jobs.config_run import run_configured_reports, target_folder
-from subscriber_reports.plans.sql_reports import REPORT_TABLES
-from subscriber_reports.sources.tables import read_table, register_views
-
-
-def test_configured_reports_run_and_report_failures(spark, sf_dir):
-    register_views(spark, sf_dir, REPORT_TABLES)
-    # Made-up configuration documents: one names a valid stored report, one
-    # a file with two statements, one a file that does not exist.
-    def doc(path):
-        return ("<root><parameters><insertTable>rpt.daily</insertTable>"
-                f"<sqlFullFilePath>{path}</sqlFullFilePath></parameters></root>").encode()
-    docs = spark.createDataFrame(
-        [(1, "/x/config_1.xml", doc("/opt/reports/sql/active_1.sql")),
-         (2, "/x/config_2.xml", doc("/opt/reports/sql/active_1.sql")),
-         (3, "/x/config_3.xml", doc("/opt/reports/sql/active_4.sql")),
-         (4, "/x/config_4.xml", doc("/opt/reports/sql/none.sql"))],
-        "doc_id long, path string, content binary")
-    root = tempfile.mkdtemp(prefix="configured-")
-    summary = {r.sql_path: r for r in run_configured_reports(
-        spark, docs, read_table(spark, sf_dir, "sql_files"), "2024-02-15", root).collect()}
-    ok = summary["/opt/reports/sql/active_1.sql"]
-    assert ok.status == "ok" and ok.n_documents == 2 and ok.rows_written > 0
-    assert summary["/opt/reports/sql/active_4.sql"].status == "not_one_statement"
-    assert summary["/opt/reports/sql/none.sql"].status == "missing_file"
-    written = spark.read.parquet(target_folder(root, "rpt.daily"))
-    assert written.count() == ok.rows_written
-    assert {"report_date", "segment", "active_subscribers", "run_date", "loaded_at"} <= set(written.columns)
+import datetime as dt
+import uuid
+
+import pytest
+
+from subscriber_reports.jobs.config_run import (
+    config_driven_report_run, database_targets, folder_targets, read_targets, run_configured_reports)
+from subscriber_reports.sources.jdbc import read_jdbc_query_table
+from subscriber_reports.sources.tables import read_table
+
+# Made-up report files: a good one, one with columns that fit no target, one that fails as it runs,
+# one with two statements, and one that is no query.
+FILES = {
+    "good": "SELECT :report_date AS report_date, 'a' AS grp, 5L AS active_subscribers",
+    "wide": "SELECT :report_date AS report_date, 'a' AS x, 'b' AS y, 5L AS active_subscribers",
+    "fails": "SELECT :report_date AS report_date, 'a' AS grp, CAST(raise_error('no') AS BIGINT) AS active_subscribers",
+    "two": "SELECT 1; SELECT 2",
+    "command": "CREATE DATABASE never_made",
+}
+
+
+def _document(target: str, path: str) -> bytes:
+    return (f"<root><parameters><insertTable>{target}</insertTable>"
+            f"<sqlFullFilePath>{path}</sqlFullFilePath></parameters></root>").encode()
+
+
+@pytest.fixture
+def files(spark):
+    rows = [(i, name, "utf-8", text.encode()) for i, (name, text) in enumerate(FILES.items())]
+    rows.append((99, "good", "utf-8", b"SELECT 'the file with the smaller id counts'"))
+    return spark.createDataFrame(rows, "file_id long, path string, encoding string, content binary")
+
+
+def _runs(spark, runs):
+    rows = [(i, f"/x/config_{i}.xml", config, date, reload) for i, (config, date, reload) in enumerate(runs)]
+    return spark.createDataFrame(rows, "run_id long, config_path string, config binary, date_text string, reload boolean")
+
+
+def test_runs_append_reload_and_fail_without_touching_targets(spark, files, tmp_path):
+    runs = _runs(spark, [
+        (_document("rpt.a", "good"), "01.02.2024", False),
+        (_document("rpt.a", "good"), "01.02.2024", None),
+        (_document("rpt.b", "good"), "02.02.2024", False),
+        (_document("rpt.b", "good"), "03.02.2024", True),
+        *[(_document("rpt.a", name), "04.02.2024", True) for name in ("wide", "fails", "two", "command", "none")],
+        (_document("rpt.a", "good"), "soon", True),
+        (_document("", "good"), "04.02.2024", True),
+        (b"<root><parameters>", "04.02.2024", True),
+        (None, None, None)])
+    summary = run_configured_reports(runs, files, folder_targets(str(tmp_path))).orderBy("run_id").collect()
+    assert [r.rows_written for r in summary] == [1] * 4 + [None] * 9
+    assert [r.error is None for r in summary] == [True] * 4 + [False] * 9
+    stored = sorted(map(tuple, read_targets(spark, str(tmp_path), ["rpt.a", "rpt.b", "rpt.empty"]).collect()))
+    assert stored == [("rpt.a", dt.date(2024, 2, 1), "a", 5)] * 2 + [("rpt.b", dt.date(2024, 2, 3), "a", 5)]
+
+
+def test_no_runs(spark, files, tmp_path):
+    assert run_configured_reports(_runs(spark, []), files, folder_targets(str(tmp_path))).count() == 0
+
+
+def test_targets_in_a_database(spark, files):
+    # Derby inside this process: no server and no port.
+    url, driver = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    good, fails = _document("DAILY", "good"), _document("DAILY", "fails")
+    runs = _runs(spark, [(good, "01.02.2024", False), (good, "02.02.2024", True), (good, "03.02.2024", False),
+                         (fails, "04.02.2024", True)])
+    summary = run_configured_reports(runs, files, database_targets(url, driver)).orderBy("run_id").collect()
+    assert [r.rows_written for r in summary] == [1, 1, 1, None]
+    stored = read_jdbc_query_table(spark, url, "DAILY", driver).collect()
+    assert sorted(tuple(r) for r in stored) == [(dt.date(2024, 2, d), "a", 5) for d in (2, 3)]
+
+
+def test_runs_of_the_tables_count_known_subscribers(spark, sf_dir):
+    rows = config_driven_report_run(spark, sf_dir).collect()
+    known = read_table(spark, sf_dir, "subscribers").count()
+    assert rows and all(0 < r.active_subscribers <= known and r.report_date for r in rows)
