@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from subscriber_reports.llm.byte_bpe import STRETCHES, WORDS
 from subscriber_reports.llm.token_counts import token_counts
 from subscriber_reports.llm.token_store import WaveletMatrix, read_token_index, write_token_store
 from tests.llm.rows import ODD, documents, text
@@ -32,6 +34,13 @@ def test_counts_match_the_library(spark, encoded):
     assert token_counts(docs.where("false"), VOCABULARY).count() == 0
 
 
+def test_stretches_never_cut_a_word():
+    draw = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(draw.choices("ab Zé'’.,!_-\t\n \x1c\u3000½Ⅷ9ñs tre²%…\x85", k=draw.randint(0, 14)))
+        assert [w for stretch in STRETCHES.findall(text) for w in WORDS.findall(stretch)] == WORDS.findall(text)
+
+
 def test_refuses_other_kinds_of_vocabulary(spark):
     with pytest.raises(ValueError, match="byte-level"):
         token_counts(documents(spark, ["a"]), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
