@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subscriber_reports.functions.dates import parse_report_date, parse_report_date_strict
-from subscriber_reports.operators.register import update_date_column
+from subscriber_reports.operators.register import compare_registers, update_date_column
 from subscriber_reports.plans import register_reports as rr
 from tests.compare import assert_matches_sql
 
@@ -97,3 +97,13 @@ def test_bucketed_history_equals_a_plain_window(spark, odd_dir):
         got = {tuple(r) for r in status_history(log, minutes)
                .select("change_id", "seq", "prev_status", "next_changed_at").collect()}
         assert got == want
+
+
+def test_register_comparison_lists_each_departure(spark):
+    schema = "subscriber_id long, status string, tariff_code string"
+    one = spark.createDataFrame([(1, "active", "A"), (2, None, "A"), (3, None, None), (4, "active", "A ")], schema)
+    other = spark.createDataFrame([(2, "active", "A"), (3, None, None), (4, "Active", "A"), (5, None, None)], schema)
+    assert sorted(map(tuple, compare_registers(one, other).collect())) == [
+        (1, "missing", None, None), (2, "status", None, "active"), (4, "status", "active", "Active"),
+        (4, "tariff_code", "A ", "A"), (5, "extra", None, None)]
+    assert compare_registers(one, one).isEmpty()

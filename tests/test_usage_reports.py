@@ -71,7 +71,7 @@ def test_call_duration_quantiles_within_one_percent_rank(spark, sf_dir):
         for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
 def test_heavy_hitter_cells_cover_every_one_percent_cell(spark, sf_dir):
