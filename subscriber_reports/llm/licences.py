@@ -1,17 +1,20 @@
 """Licence notices inside documents.
 
-A paragraph classifier finds them: multinomial logistic regression over the
+Lines, and runs of lines over which a notice is wrapped, are looked at if they
+hold most of the words of a known notice. A classifier tells the licence: multinomial logistic regression over the
 words and word pairs that occur in known notices. It learns from altered
 copies of the notices and from ordinary paragraphs of the corpus, which form
 the class ``unknown``; a probability threshold is then calibrated on
 ordinary paragraphs that the fit has not seen. A prediction only counts if
-the paragraph also holds most of the words of a notice of that family.
+the passage also holds most of the words of a notice of that family.
 
 Training and scanning use DataFrame operations and Spark's own ML library.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -49,6 +52,7 @@ NOTICES = [
     ("CC-BY-NC", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
 UNKNOWN = "unknown"
+WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 #: Ordinary paragraphs that a model is fitted and calibrated on at most, and altered copies of each notice.
 SAMPLE_PARAGRAPHS, COPIES = 6000, 60
 
@@ -64,8 +68,8 @@ class LicenceModel:
 
 
 def words(text: Column) -> Column:
-    """Words in lower case; version numbers and hyphenated names stay whole."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0))
+    """Words in lower case; version numbers and hyphenated names stay whole, comment marks are left out."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def terms(tokens: Column) -> Column:
@@ -75,21 +79,95 @@ def terms(tokens: Column) -> Column:
     return F.concat(tokens, F.zip_with(heads, following, lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, paragraph, text``: the non-empty lines of each document, numbered from 0."""
-    return (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, r"[\r\n]+")).alias("paragraph", "text"))
-            .where("trim(text) <> ''"))
+def lines(text: Column) -> Column:
+    """``number, words`` of each line that has words. Lines are numbered from 0; empty ones do not count."""
+    numbered = F.transform(F.split(text, r"[\r\n]+"), lambda line, i: F.struct(i.alias("number"), words(line).alias("words")))
+    return F.filter(numbered, lambda line: F.size(line["words"]) > 0)
 
 
-def notices(spark: SparkSession) -> DataFrame:
-    """``family, notice``: the distinct words of each known notice."""
-    return spark.createDataFrame(NOTICES, "family string, text string").select(
-        "family", F.array_distinct(words(F.col("text"))).alias("notice"))
+def known_notices(family: str | None = None) -> Column:
+    """``words, size, length`` of each known notice: its distinct words, their number, and the number of all its words."""
+    found = [re.findall(WORD, text.lower()) for name, text in NOTICES if family in (None, name)]
+    return _constant([{"words": list(dict.fromkeys(w)), "size": len(set(w)), "length": len(w)} for w in found],
+                     "array<struct<words: array<string>, size: int, length: int>>")
 
 
-def overlap(tokens: Column, notice: Column) -> Column:
-    """Share of a notice's distinct words that a paragraph has."""
-    return F.size(F.array_intersect(tokens, notice)) / F.size(notice)
+def notice_words() -> Column:
+    """All words that occur in known notices."""
+    return _constant(sorted({w for _, text in NOTICES for w in re.findall(WORD, text.lower())}), "array<string>")
+
+
+def _constant(value: list, kind: str) -> Column:
+    """A nested constant that stays one small expression, however many values it has."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def shared(tokens: Column, notice: Column) -> Column:
+    """How many of a notice's distinct words a text has."""
+    return F.size(F.array_intersect(tokens, notice["words"]))
+
+
+def _best_match(line: Column, least: float) -> Column:
+    """``matched, more`` for the notice that has most words in a line, or in it and the lines after it.
+
+    ``more`` is minus the number of words needed from later lines. Those
+    only count if the line itself has words of the notice that they lack:
+    otherwise the notice starts further down. NULL without a notice that
+    has the share ``least`` of its words there.
+    """
+    def match(notice: Column) -> Column:
+        # A quarter more than the notice's length leaves room for added words.
+        more = F.ceil(notice["length"] * 1.25).cast("int")
+        later = F.slice(line["later"], 1, more)
+        alone, both = shared(line["own"], notice), shared(F.concat(line["own"], later), notice)
+        enough = notice["size"] * F.lit(least)
+        adds = both - shared(later, notice) >= F.least(F.lit(2), F.size(line["words"]))
+        return (F.when(alone >= enough, F.struct(alone.alias("matched"), F.lit(0).alias("more")))
+                .when((both >= enough) & adds, F.struct(both.alias("matched"), (-more).alias("more"))))
+
+    return F.array_max(F.transform(known_notices(), match))
+
+
+def with_passages(docs: DataFrame, least: float) -> DataFrame:
+    """Add ``passages`` to rows with ``lines``: where a document has at least the share ``least`` of a notice's words.
+
+    A passage is a line, or a line and the words after it that complete a
+    wrapped notice: ``number, last, matched, words``, with the numbers of its
+    first and last line. A passage inside a better one is left out.
+    """
+    longest = max(len(re.findall(WORD, text.lower())) for _, text in NOTICES) * 5 // 4 + 1
+
+    def following(i: Column) -> Column:
+        near = F.transform(F.slice("lines", i + 2, F.lit(longest)), lambda line: F.slice(line["words"], 1, longest))
+        return F.slice(F.flatten(near), 1, longest)
+
+    def last_line(line: Column) -> Column:
+        # A notice takes up at least as many words as it matched.
+        left = F.when(line["best"]["more"] < 0, line["best"]["matched"] - F.size(line["words"])).otherwise(0)
+        start = F.struct(left.alias("left"), line["number"].alias("last"))
+        return F.aggregate(F.slice("lines", line["place"] + 2, F.greatest(left, F.lit(0))), start, lambda at, further: F.when(
+            at["left"] > 0, F.struct((at["left"] - F.size(further["words"])).alias("left"), further["number"].alias("last"))
+        ).otherwise(at), lambda at: at["last"])
+
+    starts = F.transform("lines", lambda line, i: F.struct(
+        line["number"].alias("number"), i.alias("place"), line["words"].alias("words"),
+        F.array_intersect(line["words"], notice_words()).alias("own"), following(i).alias("later")))
+    matches = F.filter(F.transform("starts", lambda line: F.struct(
+        line["number"].alias("number"), line["place"].alias("place"), line["words"].alias("words"),
+        line["later"].alias("later"), _best_match(line, least).alias("best"))), lambda line: line["best"].isNotNull())
+    passages = F.transform("matches", lambda line: F.struct(
+        line["number"].alias("number"), last_line(line).alias("last"), line["best"]["matched"].alias("matched"),
+        F.concat(line["words"], F.slice(line["later"], 1, -line["best"]["more"])).alias("words")))
+    outermost = F.filter("found", lambda p: ~F.exists("found", lambda q: (q["number"] < p["number"]) & (
+        p["number"] <= q["last"]) & (p["matched"] <= q["matched"])))
+    return (docs.withColumn("starts", starts).withColumn("matches", matches).withColumn("found", passages)
+            .withColumn("passages", outermost).drop("starts", "matches", "found"))
+
+
+def may_have_notice(text: Column, least: float) -> Column:
+    """Whether a text has the share ``least`` of some notice's words anywhere; without them it has no passage."""
+    return F.exists(F.transform(F.array(F.array_intersect(words(text), notice_words())), lambda had: F.exists(
+        known_notices(), lambda n: shared(had, n) >= n["size"] * F.lit(least))), lambda found: found)
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false_alarms: float = 0.001) -> LicenceModel:
@@ -105,12 +183,13 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false
     altered = (known.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(COPIES))))
                .withColumn("tokens", F.filter("tokens", lambda w, i: (F.pmod(F.xxhash64(w, i, "copy", "text"), F.lit(8)) > 0)
                                               | (F.col("copy") == 1))))
-    every = notices(spark).agg(F.collect_list("notice").alias("every"))
     sample = docs.orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_PARAGRAPHS // 4).select(id_col, text_col)
-    ordinary = (paragraphs(sample, id_col, text_col).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_PARAGRAPHS)
-                .withColumn("tokens", words(F.col("text"))).join(F.broadcast(every))
-                .where(~F.exists("every", lambda n: overlap(F.col("tokens"), n) >= 0.6))
-                .select(F.lit(UNKNOWN).alias("family"), "tokens", (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3)) == 0).alias("held")))
+    sample = with_passages(sample.select(lines(F.col(text_col)).alias("lines")), 0.6)
+    ordinary = (sample.select(F.explode_outer(F.filter("lines", lambda line: ~F.exists(
+        "passages", lambda p: line["number"].between(p["number"], p["last"])))).alias("line"))
+                .where("line is not null").select(F.col("line.words").alias("tokens"))
+                .orderBy(F.xxhash64("tokens"), "tokens").limit(SAMPLE_PARAGRAPHS)
+                .select(F.lit(UNKNOWN).alias("family"), "tokens", (F.pmod(F.xxhash64("tokens", F.lit(1)), F.lit(3)) == 0).alias("held")))
     families = [UNKNOWN, *sorted({family for family, _ in NOTICES})]
     vocabulary = [r[0] for r in known.select(F.explode(terms(F.col("tokens")))).distinct().orderBy("col").collect()]
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").setBinary(True)
@@ -126,25 +205,28 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false
 
 def find_notices(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text",
                  min_overlap: float = 0.7) -> DataFrame:
-    """``<id_col>, paragraph, licence, probability, overlap``: one row per paragraph that is a licence notice.
+    """``<id_col>, paragraph, licence, probability, overlap``: one row per licence notice.
 
-    Paragraphs are lines, numbered from 0. ``overlap`` is the share of the
-    words of the most similar notice of that family; below ``min_overlap``
-    the prediction is dropped. NULL and empty texts have no paragraphs.
+    ``paragraph`` is the line that the notice starts in, numbered from 0
+    without empty lines; a notice can be wrapped over any number of lines.
+    ``overlap`` is the share of the words of the most similar notice of that
+    family; below ``min_overlap`` the prediction is dropped.
     """
-    scored = model.classifier.transform(model.terms.transform(
-        paragraphs(docs, id_col, text_col).withColumn("tokens", words(F.col("text")))
-        .withColumn("terms", terms(F.col("tokens"))))).withColumn("chances", vector_to_array("probability"))
+    likely = (docs.where(may_have_notice(F.col(text_col), min_overlap))
+              .select(F.col(id_col).alias("id"), lines(F.col(text_col)).alias("lines")))
+    # A plain explode would filter on the passages' number first, and work them out again for it.
+    passages = (with_passages(likely, min_overlap).select("id", F.explode_outer("passages").alias("passage")).where("passage is not null")
+                .select("id", F.col("passage.number").alias("paragraph"), F.col("passage.words").alias("tokens")))
+    scored = model.classifier.transform(model.terms.transform(passages.withColumn("terms", terms(F.col("tokens"))))
+                                        ).withColumn("chances", vector_to_array("probability"))
     licences = F.slice("chances", 2, len(model.families) - 1)
     names = F.array(*map(F.lit, model.families[1:]))
-    found = (scored.withColumn("probability", F.array_max(licences)).where(F.col("probability") >= model.threshold)
-             .select("id", "paragraph", "tokens", "probability",
-                     F.element_at(names, F.array_position(licences, F.array_max(licences)).cast("int")).alias("family")))
-    known = notices(docs.sparkSession).groupBy("family").agg(F.collect_list("notice").alias("known"))
-    return (found.join(F.broadcast(known), "family")
-            .withColumn("overlap", F.array_max(F.transform("known", lambda n: overlap(F.col("tokens"), n))))
-            .where(F.col("overlap") >= min_overlap)
-            .select(F.col("id").alias(id_col), "paragraph", F.col("family").alias("licence"), "probability", "overlap"))
+    known = F.create_map(*[c for family in model.families[1:] for c in (F.lit(family), known_notices(family))])
+    overlap = F.array_max(F.transform(known[F.col("licence")], lambda n: shared(F.col("tokens"), n) / n["size"]))
+    return (scored.withColumn("probability", F.array_max(licences)).where(F.col("probability") >= model.threshold)
+            .withColumn("licence", F.element_at(names, F.array_position(licences, F.array_max(licences)).cast("int")))
+            .withColumn("overlap", overlap).where(F.col("overlap") >= min_overlap)
+            .select(F.col("id").alias(id_col), "paragraph", "licence", "probability", "overlap"))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

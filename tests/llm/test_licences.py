@@ -25,3 +25,31 @@ def test_finds_planted_notices(spark):
     assert {r.doc_id: (r.licence, r.paragraph) for r in found} == {i: (name, 1) for i, (name, _) in PLANTED.items()}
     assert find_notices(docs.where("false"), model).count() == 0
     assert find_notices(docs, train(docs.where("false"))).where("doc_id = 40").count() == 1
+
+
+# Licence headers as they stand in source files, wrapped and with comment marks.
+WRAPPED = [
+    ("MIT", """\
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"""),
+    ("BSD", """\
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""),
+    ("GPL-3.0", """\
+// This program is free software: you can redistribute it and/or modify
+// it under the terms of the GNU General Public License as published by
+// the Free Software Foundation, either version 3 of the License, or
+// (at your option) any later version."""),
+]
+
+
+def test_finds_wrapped_notices(spark):
+    texts = [text(i, 20) + "\n" + text(i + 100, 30) for i in range(60)]
+    for i, (_, notice) in enumerate(WRAPPED):
+        texts[i] = f"{text(i, 12)}\n\n{notice}\n\n{text(i + 1, 12)}"
+    texts[9] = "\n".join(notice for _, notice in WRAPPED)
+    docs = documents(spark, texts)
+    found = sorted((r.doc_id, r.paragraph, r.licence) for r in find_notices(docs, train(docs)).collect())
+    assert found == [*((i, 1, name) for i, (name, _) in enumerate(WRAPPED)), (9, 0, "MIT"), (9, 4, "BSD"), (9, 6, "GPL-3.0")]
