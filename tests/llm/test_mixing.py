@@ -27,7 +27,7 @@ def test_targets(spark, sizes, weights, total, expected):
 
 
 def _table(spark):
-    docs = documents(spark, [*ODD[:-1], *(text(i, 5 + i % 60) for i in range(500))], key="clash", size="clash")
+    docs = documents(spark, [*ODD[:-1], *(text(i, 5 + i % 60) for i in range(501)), ODD[-1]], key="clash", size="clash")
     return docs.selectExpr("*", "case when doc_id % 2 = 0 then 'big' when doc_id % 7 = 0 then null "
                                 "else concat('s', doc_id % 3) end as source")
 
@@ -49,6 +49,13 @@ def test_sampling_meets_its_targets(spark):
     assert sorted(mix_report(docs, seed=1).collect()) != sorted(got)
 
 
+def test_a_long_text_does_not_end_the_partial_pass(spark):
+    docs = documents(spark, [text(0, 2000), *(text(i, 10) for i in range(1, 201))], source="one")
+    for seed in range(4):
+        taken = sum(r.taken for r in mix_report(docs, weights=(1,), share=0.6, seed=seed).collect())
+        assert abs(taken - 2400) <= 5
+
+
 def test_mix_repeats_rows(spark):
     docs = _table(spark)
     times = defaultdict(int)
