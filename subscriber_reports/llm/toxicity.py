@@ -4,8 +4,8 @@ A document's features are the distinct n-grams of its characters, hashed.
 Each feature is scaled by its naive Bayes log-count ratio, which tells how
 much more often toxic documents have it than others, and a logistic
 regression is fitted over the scaled features. Counting runs on Spark over
-a bounded sample of the labelled rows, and only features that tell the
-classes apart enter the fit.
+a bounded sample of the labelled rows, and all features that tell the
+classes apart enter the fit, as sparse vectors.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
@@ -25,9 +28,8 @@ from subscriber_reports.session import shared_dir
 #: N-grams of so many characters are features; they are hashed to 2 ** HASH_BITS numbers.
 LENGTHS = (3, 4, 5)
 HASH_BITS = 20
-#: Labelled documents that a model is fitted on at most, and features that it can have.
-SAMPLE_ROWS = 8_000
-FEATURES = 512
+#: Labelled documents that a model is fitted on at most.
+SAMPLE_ROWS = 12_000
 #: Characters hashed at a time, which bounds memory for very long texts.
 _BLOCK = 1 << 20
 
@@ -70,22 +72,11 @@ def _rows_of(wanted: np.ndarray):
     return select
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> tuple[np.ndarray, float]:
-    """L2-penalised logistic regression by Newton's method; the intercept is not penalised."""
-    x = np.column_stack((x, np.ones(len(x), x.dtype)))
-    ridge = np.full(x.shape[1], penalty)
-    ridge[-1] = 1e-6
-    w = np.zeros(x.shape[1])
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (p - y) + ridge * w
-        curvature = (x.T * (p * (1 - p))) @ x
-        curvature[np.diag_indices_from(curvature)] += ridge
-        step = np.linalg.solve(curvature, gradient)
-        w -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    return w[:-1], float(w[-1])
+def fit_logistic(rows: DataFrame, penalty: float = 1.0, rounds: int = 200) -> tuple[np.ndarray, float]:
+    """L2-penalised logistic regression of ``label`` on ``features``; the intercept is not penalised."""
+    fitted = LogisticRegression(regParam=penalty / rows.count(), maxIter=rounds, tol=1e-10, standardization=False,
+                                family="binomial").fit(rows)
+    return fitted.coefficients.toArray(), float(fitted.intercept)
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -106,9 +97,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
               .select("toxic", "text").checkpoint())
     total, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     weights, clean = np.zeros(1 << HASH_BITS, np.float32), total - toxic
+    share = (toxic + 0.5) / (total + 2)
+    by_share = (weights, float(np.log(share / (1 - share))))
     if not toxic or not clean:
-        share = (toxic + 0.5) / (total + 2)
-        return spark.sparkContext.broadcast((weights, float(np.log(share / (1 - share)))))
+        return spark.sparkContext.broadcast(by_share)
 
     p, q = F.col("toxic") / toxic, F.col("clean") / clean
     pooled = (F.col("toxic") + F.col("clean")) / total
@@ -116,17 +108,18 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = (sample.mapInArrow(_class_counts, "feature long, clean long, toxic long")
               .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
               .withColumn("apart", apart).where("apart > 4 and clean + toxic > 2")
-              .orderBy(F.desc("apart"), "feature").limit(FEATURES).toPandas())
+              .select("feature", "clean", "toxic").orderBy("feature").toPandas())
+    if chosen.empty:
+        return spark.sparkContext.broadcast(by_share)
     numbers = chosen["feature"].to_numpy(np.int64)
     ratio = np.log((chosen["toxic"].to_numpy() + 1) / (toxic + 2)) - np.log((chosen["clean"].to_numpy() + 1) / (clean + 2))
-    wanted, column = np.zeros(1 << HASH_BITS, bool), np.zeros(1 << HASH_BITS, np.int64)
-    wanted[numbers], column[numbers] = True, np.arange(len(numbers))
-    rows = sample.mapInArrow(_rows_of(wanted), "toxic int, found array<int>").collect()
-    x = np.zeros((len(rows), len(numbers)), np.float32)
-    for i, row in enumerate(rows):
-        at = column[np.array(row.found, np.int64)]
-        x[i, at] = ratio[at]
-    fitted, intercept = fit_logistic(x, np.array([row.toxic for row in rows], np.float64))
+    wanted = np.zeros(1 << HASH_BITS, bool)
+    wanted[numbers] = True
+    rows = (sample.mapInArrow(_rows_of(wanted), "toxic int, found array<int>")
+            .select(F.col("toxic").cast("double").alias("label"), F.col("found").cast("array<string>").alias("found")).checkpoint())
+    present = CountVectorizerModel.from_vocabulary([str(n) for n in numbers], "found", "present").setBinary(True)
+    scaled = ElementwiseProduct(scalingVec=Vectors.dense(ratio), inputCol="present", outputCol="features")
+    fitted, intercept = fit_logistic(scaled.transform(present.transform(rows)).select("label", "features"))
     weights[numbers] = fitted * ratio
     return spark.sparkContext.broadcast((weights, intercept))
 

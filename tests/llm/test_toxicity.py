@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 
 from subscriber_reports.llm.toxicity import drop_toxic, features, fit_logistic, score_column, train
 from tests.llm.rows import ODD, documents, text
@@ -51,10 +52,24 @@ def test_features_do_not_depend_on_blocks(monkeypatch):
     assert (features(value) == whole).all()
 
 
-def test_logistic_regression_finds_the_optimum():
+def test_rare_words_of_a_wide_vocabulary_count(spark):
+    # Invented insults: 40 common ones, and 40 that few documents have.
+    pick = random.Random(5)
+    insults = ["".join(pick.choice("bcdfghjkqvwxyz") for _ in range(9)) for _ in range(80)]
+    toxic = [f"{text(i, 10)} {insults[i % 40]} {insults[(i * 7 + 1) % 40]} {text(i + 1, 10)}" for i in range(240)]
+    toxic += [f"{text(i, 10)} {insults[40 + i % 40]} {insults[40 + (i + 1 + i // 40) % 40]} {text(i + 1, 10)}" for i in range(160)]
+    docs = documents(spark, [*toxic, *(text(i, 20) for i in range(1000, 2200))])
+    model = train(docs, docs.selectExpr("doc_id", f"cast(doc_id < {len(toxic)} as int) as toxic"))
+    fresh = documents(spark, [f"{text(i, 10)} {insults[40 + i % 40]} {insults[40 + (i + 7) % 40]} {text(i + 5, 10)}" for i in range(5000, 5040)])
+    scores = [r.score for r in fresh.select(score_column(fresh.text, model).alias("score")).collect()]
+    assert sum(s >= 0.5 for s in scores) >= 38
+
+
+def test_logistic_regression_finds_the_optimum(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(500, 3))
     y = (rng.random(500) < 1 / (1 + np.exp(-(x @ [2.0, -1.0, 0.0] + 0.5)))).astype(float)
-    w, b = fit_logistic(x, y, penalty=1.0)
+    rows = [(float(label), Vectors.dense(row)) for label, row in zip(y, x, strict=True)]
+    w, b = fit_logistic(spark.createDataFrame(rows, ["label", "features"]), penalty=1.0)
     gradient = x.T @ (1 / (1 + np.exp(-(x @ w + b))) - y) + w
     assert np.abs(gradient).max() < 1e-4
