@@ -13,6 +13,9 @@ and the ready-made job that applies it to the tables of one folder:
 - ``vector_dedup``: near-duplicate embeddings
 - ``chat_format``: records of any layout as marked-up training chats
 - ``licences``: licence notices inside documents
+- ``earlier_copies``: removal of long strings that occur earlier in the corpus
+- ``vector_codes``: vectors as a few bytes each, with fitted codebooks
+- ``resampling``: drawing documents that resemble a target corpus
 
 Python code that runs on executors is pickled by value, so only the driver
 needs this package on its path.
