@@ -11,8 +11,9 @@ For a corpus, the text is dealt out so that equal strings meet:
 1. Each window of ``length`` bytes has an anchor, the stretch of 32 bytes in
    it with the lowest hash. Equal windows have equal anchors, and neighbouring
    windows mostly share one, so a slice of text with a run of windows stands
-   for all of them. Slices whose anchor occurs once in the corpus are done.
+   for all of them.
 2. Of equal slices the earliest stays, and all windows of the others go.
+   An anchor that is left with one slice is done.
 3. Anchors left with several different slices, as at the borders of a copied
    passage, send these to one task, which finds earlier matches from the
    suffix order of their text. An anchor with too many of them for a task
@@ -31,16 +32,18 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
+from pyspark.sql.window import Window
 
 from subscriber_reports.llm.substring_dedup import gear_hashes, without_spans
-from subscriber_reports.session import shared_dir
+from subscriber_reports.operators.joins import spread_lookup
+from subscriber_reports.session import fresh_path
 
 #: Bytes of an anchor: as many as a 32-bit gear hash covers.
 ANCHOR = 32
 #: Windows of a text looked at together, which bounds memory for very long texts.
 _PIECE = 1 << 20
-#: Rows handed over at a time.
-_ROWS = 1 << 17
+#: Slices of a task looked at together.
+_ROWS = 1 << 19
 #: An anchor with more different slices than this is dealt out by single windows.
 MOST_SLICES = 20_000
 #: Bytes of slices whose suffixes are ordered together.
@@ -70,17 +73,45 @@ def anchored_runs(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.nda
         yield first + start, np.diff(np.append(first, n)), anchors[first] + start
 
 
-def _slices(length: int):
-    """Task function: (id, text) to one row per slice, named by digests of its anchor and of all its text."""
+def _in_same_group(*keys: np.ndarray) -> np.ndarray:
+    """For sorted keys, whether each row has the keys of the row before it."""
+    same = np.ones(len(keys[0]) - 1, bool)
+    for key in keys:
+        same &= key[1:] == key[:-1]
+    return np.concatenate(([False], same))
+
+
+def _slices(length: int, repeats: bool):
+    """Task function: (id, text) to slices, named by digests of their anchor and of all their text.
+
+    Of equal slices in one block of rows, only the earliest is given, so that
+    a text with very many copies leaves few rows. With ``repeats``, the ranges
+    of the others are given instead.
+    """
     digest = xxhash.xxh3_64_intdigest
 
-    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.array(ids, np.int64), [len(p) for p in places])), pa.array(np.concatenate(places)),
-                 *(pa.array(np.array(values, np.uint64).view(np.int64)) for values in (anchors, contents))],
-                names=["id", "place", "anchor", "content"])
+    def block(ids: list, places: list, anchors: list, contents: list) -> pa.RecordBatch:
+        ids, places = np.repeat(np.array(ids, np.int64), [len(p) for p in places]), np.concatenate(places)
+        anchors, contents = (np.array(values, np.uint64).view(np.int64) for values in (anchors, contents))
+        order = np.lexsort((places, ids, contents, anchors))
+        ids, places, anchors, contents = ids[order], places[order], anchors[order], contents[order]
+        first = np.maximum.accumulate(np.where(_in_same_group(anchors, contents), 0, np.arange(len(ids))))
+        later = (ids != ids[first]) | (places != places[first])
+        if not repeats:
+            rows = [column[~later] for column in (ids, places, anchors, contents)]
+            return pa.RecordBatch.from_arrays(list(map(pa.array, rows)), names=["id", "place", "anchor", "content"])
+        order = np.lexsort((places[later], ids[later]))
+        ids, places = ids[later][order], places[later][order]
+        starts = places // _PLACE
+        ends = starts + places % _PLACE + length - 1
+        # Neighbouring slices of a document overlap, so a copied passage becomes one range.
+        joined = _in_same_group(ids) & (starts <= np.concatenate(([0], ends[:-1]))) if len(ids) else np.zeros(0, bool)
+        begins = np.flatnonzero(~joined)
+        lasts = np.append(begins[1:], len(ids))[:len(begins)] - 1
+        return pa.RecordBatch.from_arrays([pa.array(ids[begins]), pa.array(starts[begins]), pa.array(ends[lasts])],
+                                          names=["id", "start", "end"])
 
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, places, anchors, contents = [], [], [], []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -92,10 +123,10 @@ def _slices(length: int):
                     contents += [digest(data[a:b]) for a, b in
                                  zip(first.tolist(), (first + count + length - 1).tolist(), strict=True)]
                     if len(anchors) >= _ROWS:
-                        yield rows()
+                        yield block(ids, places, anchors, contents)
                         ids, places, anchors, contents = [], [], [], []
         if anchors:
-            yield rows()
+            yield block(ids, places, anchors, contents)
 
     return slices
 
@@ -164,6 +195,8 @@ def _earlier_in_block(length: int):
         rows, size = [], 0
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if rows and row[:3] == rows[-1][:3]:
+                    continue
                 if size >= _BLOCK and row[0] != rows[-1][0]:
                     yield block(rows)
                     rows, size = [], 0
@@ -192,6 +225,13 @@ def _windows(length: int):
     return windows
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read back: smaller there than a checkpoint."""
+    path = fresh_path(rows.sparkSession, "earlier-copies")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
 
@@ -209,35 +249,36 @@ def earlier_copies(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     """
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR} bytes")
-    shared_dir(docs.sparkSession)
+    ranges = "id long, start long, end long"
     texts = _texts(docs, id_col, text_col).where("id is not null").where(F.octet_length("text") >= length)
-    slices = texts.mapInArrow(_slices(length), "id long, place long, anchor long, content long")
-    met = slices.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    shared = slices.join(met, "anchor").checkpoint()
-
-    at = F.struct("id", "place")
-    firsts = shared.groupBy("anchor", "content").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("copies"))
-    copies = (shared.join(firsts.where("copies > 1"), ["anchor", "content"]).where(at > F.col("first"))
-              .select("id", F.expr(f"place div {_PLACE}").alias("start"),
-                      F.expr(f"place div {_PLACE} + place % {_PLACE} + {length - 1}").alias("end")))
-
-    several = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    differing = (firsts.join(several, "anchor").select("first.id", "anchor", "first.place", "n")
-                 .groupBy("id").agg(F.collect_set(F.struct("anchor", "place", "n")).alias("slices")))
-    cut = F.expr(f"substring(text, cast(s.place div {_PLACE} + 1 as int), cast(s.place % {_PLACE} + {length - 1} as int))")
-    differing = (texts.join(differing, "id").select("id", "text", F.explode("slices").alias("s"))
-                 .select("s.anchor", "id", "s.place", cut.alias("text"), "s.n").checkpoint())
+    nearby = texts.mapInArrow(_slices(length, repeats=True), ranges)
+    order = F.rank().over(Window.partitionBy("anchor", "content").orderBy("id", "place"))
+    slices = _stored(texts.mapInArrow(_slices(length, repeats=False), "id long, place long, anchor long, content long")
+                     .select("id", "place", "anchor", (order > 1).alias("later")))
+    start, size = F.expr(f"place div {_PLACE}"), F.expr(f"place % {_PLACE} + {length - 1}")
+    copies = slices.where("later").select("id", start.alias("start"), (start + size).alias("end"))
+
+    # Joined by another key than it is grouped by, the table is dealt out once more, and only then does
+    # adaptive execution split the rows of an anchor that very many documents have.
+    key = F.col("anchor").bitwiseXOR(F.lit(1))
+    firsts = slices.where("not later")
+    several = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key.alias("key"), "n")
+    differing = (firsts.withColumn("key", key).join(several, "key")
+                 .groupBy("id").agg(F.collect_list(F.struct("anchor", "place", "n")).alias("slices")))
+    at = F.expr(f"cast(s.place div {_PLACE} + 1 as int)")
+    differing = _stored(texts.join(differing, "id").select("id", "text", F.explode("slices").alias("s"))
+                        .select("s.anchor", "id", "s.place", "s.n", F.substring(
+                            "text", at, F.expr(f"cast(s.place % {_PLACE} + {length - 1} as int)")).alias("text")))
     row = ["anchor", "id", "place", "text"]
-    ranges = "id long, start long, end long"
     by_anchor = (differing.where(F.col("n") <= most_slices).select(*row).repartition("anchor")
                  .sortWithinPartitions("anchor", "id", "place").mapInArrow(_earlier_in_block(length), ranges))
     windows = (differing.where(F.col("n") > most_slices).select(*row)
                .mapInArrow(_windows(length), "id long, start long, digest binary"))
-    window_at = F.struct("id", "start")
-    known = windows.groupBy("digest").agg(F.min(window_at).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    by_window = (windows.join(known, "digest").where(window_at > F.col("first"))
+    place = F.struct("id", "start")
+    known = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    by_window = (spread_lookup(windows, known, "digest", "id").where(place > F.col("first"))
                  .select("id", "start", (F.col("start") + length).alias("end")))
-    return copies.unionByName(by_anchor).unionByName(by_window)
+    return nearby.unionByName(copies).unionByName(by_anchor).unionByName(by_window)
 
 
 def merged(spans: list[dict] | None) -> list[dict]:
