@@ -239,3 +239,24 @@ def field_value(section: Column, field: str) -> Column:
     """Value of the first element child of ``section`` named ``field``, ignoring case."""
     wanted = field.lower()
     return F.get(F.filter(section, lambda c: F.lower(c["name"]) == F.lit(wanted)), 0)["value"]
+
+
+@F.udtf(returnType="pos int, parent_pos int, depth int, name string, path string, value string")
+class XmlElements:
+    """Table function: every element of a readable document, in the order of the start tags.
+
+    ``path`` is made of the names from the root down; ``value`` follows the
+    rule for fields above. Documents that are not ok give no rows. Register
+    it with ``spark.udtf.register`` to use it in SQL after ``LATERAL``.
+    """
+
+    def eval(self, content: bytes | None):
+        root = parse_tree(bytes(content))[1] if content else None
+        todo = [(root, None, 0, "")] if root is not None else []
+        pos = 0
+        while todo:
+            node, parent, depth, above = todo.pop()
+            path = f"{above}/{node.name}"
+            yield pos, parent, depth, node.name, path, first_child_value(node)
+            todo += [(child, pos, depth + 1, path) for child in reversed(node.children) if child.kind == ELEMENT]
+            pos += 1

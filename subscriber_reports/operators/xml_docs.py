@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subscriber_reports.functions.xml import field_value, xml_document
+from subscriber_reports.functions.xml import XmlElements, field_value, xml_document
 
 
 def parse_documents(df: DataFrame, content: str = "content", path: str | None = "path",
@@ -45,3 +45,15 @@ def field_values(df: DataFrame, section: str, fields: Sequence[str], content: st
     return parsed.select(*keep, ok.alias("ok"),
                          *[F.when(ok, field_value(F.col("xml.section"), f)).alias(f) for f in fields],
                          F.col("xml.section").isNotNull().alias("section_found"))
+
+
+def element_tree(df: DataFrame, content: str = "content", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """One row per element of every readable document, at any depth, root included.
+
+    ``pos`` numbers a document's elements by their start tags, ``parent_pos``
+    is that of the enclosing element, and ``path`` lists the names down to
+    the element. Each document is parsed once, and its rows are handed on as
+    they come.
+    """
+    elements = df.select(*keep, content).lateralJoin(XmlElements(F.col(content).outer()))
+    return elements.select(*keep, "pos", "parent_pos", "depth", "name", "path", "value")

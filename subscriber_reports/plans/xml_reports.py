@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_reports.operators.xml_docs import field_values, parse_documents, section_children
+from subscriber_reports.operators.xml_docs import element_tree, field_values, parse_documents, section_children
 from subscriber_reports.sources.tables import read_table
 
 # Padding that CRM exports put around values: spaces, tabs and line breaks.
@@ -82,3 +82,8 @@ def xml_profile_register_diff(spark: SparkSession, folder: str) -> DataFrame:
                .select("doc_id", "subscriber_id", F.inline(pairs))
                .where(~clean("xml_value").eqNullSafe(clean("register_value"))))
     return unmatched.unionByName(matched.select("doc_id", "field", "subscriber_id", "xml_value", "register_value"))
+
+
+def xml_element_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element of every readable document of ``xml_docs``, with its path and value."""
+    return element_tree(read_table(spark, folder, "xml_docs"))
