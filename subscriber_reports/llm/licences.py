@@ -1,8 +1,9 @@
 """Licence notices inside documents.
 
 Lines, and runs of lines over which a notice is wrapped, are looked at if they
-hold most of the words of a known notice. A classifier tells the licence: multinomial logistic regression over the
-words and word pairs that occur in known notices. It learns from altered
+hold most of the words of a known notice. A classifier tells the licence:
+multinomial logistic regression over the words and word pairs that occur in
+known notices. It learns from altered
 copies of the notices and from ordinary paragraphs of the corpus, which form
 the class ``unknown``; a probability threshold is then calibrated on
 ordinary paragraphs that the fit has not seen. A prediction only counts if
@@ -39,7 +40,21 @@ NOTICES = [
                 "General Public License as published by the Free Software Foundation, either version 3 of the License, "
                 "or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+                "or (at your option) any later version."),
     ("LGPL", "Licensed under the GNU Lesser General Public License."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+                 "License, or (at your option) any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD", "Released under the BSD 3-Clause License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met."),
@@ -183,8 +198,11 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false
     altered = (known.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(COPIES))))
                .withColumn("tokens", F.filter("tokens", lambda w, i: (F.pmod(F.xxhash64(w, i, "copy", "text"), F.lit(8)) > 0)
                                               | (F.col("copy") == 1))))
-    sample = docs.orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_PARAGRAPHS // 4).select(id_col, text_col)
-    sample = with_passages(sample.select(lines(F.col(text_col)).alias("lines")), 0.6)
+    # Only ids are sorted; the texts picked are fetched afterwards.
+    picked = [r[0] for r in docs.select(id_col).where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col)
+              .limit(SAMPLE_PARAGRAPHS // 4).collect()]
+    sample = docs.where(F.col(id_col).isin(picked)).select(lines(F.col(text_col)).alias("lines")).checkpoint()
+    sample = with_passages(sample, 0.6)
     ordinary = (sample.select(F.explode_outer(F.filter("lines", lambda line: ~F.exists(
         "passages", lambda p: line["number"].between(p["number"], p["last"])))).alias("line"))
                 .where("line is not null").select(F.col("line.words").alias("tokens"))
@@ -198,8 +216,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false
             .select(label.cast("double").alias("label"), "held", terms(F.col("tokens")).alias("terms")).checkpoint())
     featured = counter.transform(rows)
     classifier = LogisticRegression(regParam=1e-3, maxIter=60, family="multinomial").fit(featured.where("not held"))
-    best = F.array_max(F.slice(vector_to_array("probability"), 2, len(families) - 1))
-    alarm = (classifier.transform(featured.where("held")).agg(F.percentile(best, 1 - false_alarms)).first()[0]) or 0.0
+    is_notice = 1 - F.get(vector_to_array("probability"), 0)
+    alarm = (classifier.transform(featured.where("held")).agg(F.percentile(is_notice, 1 - false_alarms)).first()[0]) or 0.0
     return LicenceModel(counter, classifier, families, max(0.5, alarm))
 
 
@@ -209,6 +227,8 @@ def find_notices(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", t
 
     ``paragraph`` is the line that the notice starts in, numbered from 0
     without empty lines; a notice can be wrapped over any number of lines.
+    ``probability`` is that of the passage being a notice at all; ``licence``
+    names the likeliest family, which similar headers can share in part.
     ``overlap`` is the share of the words of the most similar notice of that
     family; below ``min_overlap`` the prediction is dropped.
     """
@@ -223,7 +243,7 @@ def find_notices(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", t
     names = F.array(*map(F.lit, model.families[1:]))
     known = F.create_map(*[c for family in model.families[1:] for c in (F.lit(family), known_notices(family))])
     overlap = F.array_max(F.transform(known[F.col("licence")], lambda n: shared(F.col("tokens"), n) / n["size"]))
-    return (scored.withColumn("probability", F.array_max(licences)).where(F.col("probability") >= model.threshold)
+    return (scored.withColumn("probability", 1 - F.get("chances", 0)).where(F.col("probability") >= model.threshold)
             .withColumn("licence", F.element_at(names, F.array_position(licences, F.array_max(licences)).cast("int")))
             .withColumn("overlap", overlap).where(F.col("overlap") >= min_overlap)
             .select(F.col("id").alias(id_col), "paragraph", "licence", "probability", "overlap"))

@@ -44,6 +44,39 @@ WRAPPED = [
 // (at your option) any later version."""),
 ]
 
+_GNU = """\
+ * This {0} is free software{1} you can redistribute it and/or modify it
+ * under the terms of the {2} as published by the
+ * Free Software Foundation{3} either version {4} of the License, or (at your
+ * option) any later version."""
+# Headers that differ in a few words.
+ALIKE = [
+    ("GPL-2.0", _GNU.format("program", ";", "GNU General Public License", ";", "2")),
+    ("GPL-3.0", _GNU.format("program", ":", "GNU General Public License", ",", "3")),
+    ("GPL-2.0", _GNU.format("file", ";", "GNU General Public License", ";", "2")),
+    ("LGPL-2.1", _GNU.format("library", ";", "GNU Lesser General Public License", ";", "2.1")),
+    ("LGPL-3.0", _GNU.format("program", ":", "GNU Lesser General Public License", ",", "3")),
+    ("AGPL-3.0", _GNU.format("program", ":", "GNU Affero General Public License", ",", "3")),
+    ("ISC", """\
+// Permission to use, copy, modify, and/or distribute this software for any
+// purpose with or without fee is hereby granted, provided that the above
+// copyright notice and this permission notice appear in all copies."""),
+    ("Apache-2.0", """\
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License."""),
+]
+
+
+def test_tells_similar_headers_apart(spark):
+    texts = [text(i, 20) + "\n" + text(i + 100, 30) for i in range(60)]
+    for i, (_, header) in enumerate(ALIKE):
+        texts[2 * i] = f"{text(i, 12)}\n\n{header}\n\n{text(i + 1, 12)}"
+        # The same on a single line, without comment marks.
+        texts[2 * i + 1] = " ".join(line.strip(" *#/") for line in header.split("\n"))
+    docs = documents(spark, texts)
+    found = sorted((r.doc_id, r.licence) for r in find_notices(docs, train(docs)).collect())
+    assert found == [(2 * i + k, name) for i, (name, _) in enumerate(ALIKE) for k in range(2)]
+
 
 def test_finds_wrapped_notices(spark):
     texts = [text(i, 20) + "\n" + text(i + 100, 30) for i in range(60)]
