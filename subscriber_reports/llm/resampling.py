@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_reports.llm.decontamination import normalised_words
+from subscriber_reports.operators.sequence import numbered
 from subscriber_reports.session import shared_dir
 
 #: Rows whose median is taken together.
@@ -210,13 +211,8 @@ def rank_documents(docs: DataFrame, target: DataFrame, percent: int = 25, min_wo
         return scored.select(*result, F.lit(None).cast("long").alias("rank")).withColumnRenamed("id", id_col)
     down, last_id = cutoff_key(scored.where(fits).select(*order), k)
     ahead = (F.col("score") > -down) | ((F.col("score") == -down) & (F.coalesce("id", F.lit(_NO_ID)) <= last_id))
-    winners = scored.where(fits & ahead).orderBy(F.desc("score"), F.asc_nulls_first("id")).checkpoint()
-    # Sorted partitions follow one another: a row's rank is its place in its partition after all rows of earlier ones.
-    sizes = {r.part: r["count"] for r in winners.groupBy(F.spark_partition_id().alias("part")).count().collect()}
-    offsets = np.cumsum([0] + [sizes.get(part, 0) for part in range(max(sizes))]).tolist()
-    at = F.monotonically_increasing_id()
-    place = F.element_at(F.lit(offsets), (F.shiftright(at, 33) + 1).cast("int")) + at.bitwiseAND(F.lit((1 << 33) - 1)) + 1
-    ranked = winners.select(*result, place.cast("long").alias("rank"))
+    winners = scored.where(fits & ahead).select(*result)
+    ranked = numbered(winners, [F.desc("score"), F.asc_nulls_first("id")], "rank")
     return (ranked.withColumn("rank", F.when(F.col("rank") <= k, F.col("rank")))
             .unionByName(scored.where(~(fits & ahead)).select(*result, F.lit(None).cast("long").alias("rank")))
             .withColumnRenamed("id", id_col))
