@@ -13,10 +13,13 @@ list of one key's buckets.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subscriber_reports.session import shared_dir
+
 
 def ordered_sequence(df: DataFrame, key: str, ts: str, tiebreak: str, lag_columns: Sequence[str] = (),
                      lead_columns: Sequence[str] = (), bucket_minutes: int = 1440) -> DataFrame:
@@ -59,3 +62,20 @@ def ordered_sequence(df: DataFrame, key: str, ts: str, tiebreak: str, lag_column
                              .otherwise(F.col(f"_lead_{c}")))
     return out.drop("_b", "_i", *keep, *[f"_lag_{c}" for c in lag_columns],
                     *[f"_lead_{c}" for c in lead_columns])
+
+
+def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add each row's place, from 1, in the order of the whole table.
+
+    The rows are sorted in ranges, one partition after the other, so a place
+    is that within the partition after all rows of earlier ones; only the
+    partitions' sizes come to the driver.
+    """
+    shared_dir(rows.sparkSession)
+    ordered = rows.orderBy(*order).checkpoint()
+    part = F.spark_partition_id().alias("part")
+    sizes = {r.part: r.n for r in ordered.groupBy(part).agg(F.count(F.lit(1)).alias("n")).collect()}
+    before = list(accumulate((sizes.get(k, 0) for k in range(max(sizes, default=0))), initial=0))
+    at = F.monotonically_increasing_id()
+    place = F.get(F.lit(before), F.shiftright(at, 33).cast("int")) + at.bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return ordered.withColumn(name, place.cast("long"))
