@@ -3,8 +3,9 @@
 Data sets keep conversations in different shapes: prompt and response,
 instruction with input and output, or lists of messages under various names.
 The nested field paths of a record are hashed to a fingerprint, and the
-fingerprint selects a declarative mapping to canonical turns. Everything is
-a DataFrame expression.
+fingerprint selects a declarative mapping to canonical turns. Of JSON records,
+only the paths that mappings use count, so ids and other data beside a
+conversation do no harm. Everything is a DataFrame expression.
 
 In the text, a turn is ``<|turn|>role<|text|>text<|end|>``. Inside roles and
 texts the start of a mark, ``<|``, is written ``<\\|``, and each ``<\\|`` gets
@@ -29,6 +30,9 @@ class Fields:
 
     turns: tuple[tuple[str, tuple[str, ...]], ...]
 
+    def paths(self) -> list[str]:
+        return [f for _, fields in self.turns for f in fields]
+
     def shape(self) -> str:
         return "OBJECT<" + ", ".join(sorted(f for _, fields in self.turns for f in fields)) + ">"
 
@@ -48,6 +52,9 @@ class Messages:
     text: str
     roles: dict[str, str] = field(default_factory=dict)
 
+    def paths(self) -> list[str]:
+        return [self.items, f"{self.items}.{self.role}", f"{self.items}.{self.text}"]
+
     def shape(self) -> str:
         return f"OBJECT<{self.items}: ARRAY<OBJECT<{', '.join(sorted((self.role, self.text)))}>>>"
 
@@ -74,9 +81,6 @@ LAYOUTS = (
     Messages("conversation", "role", "text"),
 )
 
-_SCALAR = r": (?:STRING|VOID|BOOLEAN|BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\s*\d+\)|DATE|TIMESTAMP|TIMESTAMP_NTZ)(?=[,>])"
-
-
 def _shape_of_type(kind: T.DataType) -> str:
     if isinstance(kind, T.StructType):
         fields = sorted(kind.fields, key=lambda f: f.name)
@@ -95,17 +99,34 @@ def turns_of_columns(records: DataFrame, *columns: str) -> Column:
     return LAYOUTS[known[1:].index(known[0])].read(lambda name, kind: F.col(f"`{name}`").cast(kind))
 
 
+def _paths_of_json(record: Column, value: Column) -> Column:
+    """Names of a record's fields, and ``list.field`` for those of the messages in its lists.
+
+    An empty list has every field that its mapping asks for.
+    """
+    found = [F.coalesce(F.json_object_keys(record), F.array().cast("array<string>"))]
+    for layout in LAYOUTS:
+        if isinstance(layout, Messages):
+            items = F.schema_of_variant(F.try_variant_get(value, f"$.{layout.items}", "variant"))
+            for name in (layout.role, layout.text):
+                has = (items == "ARRAY<VOID>") | items.rlike(rf"^ARRAY<OBJECT<(?:.*, )?`?{name}`?: ")
+                found.append(F.when(has, F.array(F.lit(f"{layout.items}.{name}"))).otherwise(F.array().cast("array<string>")))
+    return F.concat(*found)
+
+
 def turns_of_json(record: Column) -> Column:
     """Canonical turns of JSON records, each in a layout of its own.
 
-    NULL for a record that is no JSON or whose fingerprint has no mapping.
+    Of several mappings whose fields a record has, the one with most fields
+    counts. NULL for a record that is no JSON or has the fields of no mapping.
     """
     value = F.try_parse_json(record)
-    fingerprint = F.xxhash64(F.regexp_replace(F.schema_of_variant(value), _SCALAR, ""))
-    turns = F.lit(None).cast(TURNS)
-    for layout in LAYOUTS:
+    paths, turns = _paths_of_json(record, value), F.lit(None).cast(TURNS)
+    for layout in sorted(LAYOUTS, key=lambda known: len(known.paths())):
+        wanted = F.array(*map(F.lit, layout.paths()))
+        fingerprint = F.xxhash64(F.array_join(F.array_intersect(wanted, paths), ","))
         read = layout.read(lambda name, kind: F.try_variant_get(value, f"$.{name}", kind))
-        turns = F.when(value.isNotNull() & (fingerprint == F.xxhash64(F.lit(layout.shape()))), read).otherwise(turns)
+        turns = F.when(value.isNotNull() & (fingerprint == F.xxhash64(F.lit(",".join(layout.paths())))), read).otherwise(turns)
     return turns
 
 

@@ -30,6 +30,10 @@ def test_round_trip(spark):
     {"messages": [{"role": "user", "content": "hi"}, {"content": "hello", "role": "assistant"}]},
     {"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "hello"}]},
     {"output": "hello", "instruction": "hi", "input": ""},
+    {"id": 7, "conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "hello"}], "meta": {"a": [1]}},
+    {"messages": [{"role": "user", "content": "hi", "name": "x"}, {"role": "assistant", "content": "hello"}]},
+    {"source": "web", "prompt": "hi", "response": "hello", "messages": "none"},
+    {"messages": [{"role": "user", "content": "hi"}, {"weight": 0.5, "role": "assistant", "content": "hello"}], "prompt": "x"},
 ])
 def test_layouts(spark, record):
     rows = spark.createDataFrame([(json.dumps(record),)], "record string")
@@ -37,12 +41,18 @@ def test_layouts(spark, record):
 
 
 def test_unknown_layouts(spark):
-    rows = spark.createDataFrame([('{"a": 1}',), ("no json",), (None,)], "record string")
-    assert [r[0] for r in rows.select(turns_of_json(F.col("record"))).collect()] == [None] * 3
+    unknown = ['{"a": 1}', "no json", None, '{"prompt": "only"}', '{"messages": [{"role": "user"}]}', '[{"role": "user", "content": "x"}]']
+    rows = spark.createDataFrame([(r,) for r in unknown], "record string")
+    assert [r[0] for r in rows.select(turns_of_json(F.col("record"))).collect()] == [None] * len(unknown)
     with pytest.raises(ValueError, match="no mapping"):
         turns_of_columns(rows, "record")
 
 
+def test_empty_lists_are_conversations_without_turns(spark):
+    rows = spark.createDataFrame([('{"id": 1, "messages": []}',), ('{"conversations": []}',)], "record string")
+    assert [r[0] for r in rows.select(turns_of_json(F.col("record"))).collect()] == [[], []]
+
+
 def test_digests_of_turn_rows(spark):
     rows = [(1, 1, "assistant", "b<|"), (1, 0, "user", "a"), (2, 0, None, None), (1, 2, "assistant", "é")]
     got = {r.conv_id: tuple(r)[1:5] for r in conversation_digests(
