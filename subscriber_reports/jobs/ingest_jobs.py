@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,13 +46,16 @@ def ingest_usage(spark: SparkSession, raw_paths: list[str], subscribers: DataFra
 
     Stored copies of the delivered records take part in the choice, so any
     number of deliveries, repeated ones too, leaves the tables that a single
-    delivery of all files would. Only the days concerned are rewritten.
+    delivery of all files would. Of the clean table, ids and days are searched
+    for the delivered records; whole rows are read and rewritten only for the
+    days concerned.
     """
     shared_dir(spark)
     raw = spark.read.schema(USAGE_RECORDS).parquet(*raw_paths)
     ids = raw.select("record_id").distinct()
     stored, set_aside = _stored_usage(spark, clean_path), read_quarantine(spark, quarantine_path)
-    earlier = stored.join(ids, "record_id", "left_semi")
+    named = _days(stored.select("record_id", "event_date").join(ids, "record_id", "left_semi"))
+    earlier = stored.where(F.col("event_date").isin(named)).join(ids, "record_id", "left_semi")
     as_delivered = (earlier.withColumn("service", F.col("delivered_service")).select(*USAGE_RECORDS.fieldNames())
                     .unionByName(set_aside.join(ids, "record_id", "left_semi").select(*USAGE_RECORDS.fieldNames())))
     candidates = raw.unionByName(as_delivered)
@@ -62,18 +67,20 @@ def ingest_usage(spark: SparkSession, raw_paths: list[str], subscribers: DataFra
     clean = (checked.where(F.col("reason").isNull()).withColumn("delivered_service", F.col("service"))
              .withColumn("service", clean_service()).withColumn("event_date", event_date())
              .select(*_STORED_USAGE.fieldNames()))
-    days = clean.select("event_date").unionByName(earlier.select("event_date")).distinct()
-    kept = stored.join(days, "event_date", "left_semi").join(ids, "record_id", "left_anti")
-    rows = clean.unionByName(kept.select(*clean.columns)).checkpoint()
-    # A day whose last record has moved away keeps one blank row, which readers pass over: a partition
-    # that gets no rows would not be replaced.
-    emptied = days.join(rows.select("event_date").distinct(), "event_date", "left_anti")
-    blank = emptied.select(*[F.col(f.name) if f.name == "event_date" else F.lit(None).cast(f.dataType).alias(f.name)
-                             for f in _STORED_USAGE.fields])
+    rewritten = stored.where(F.col("event_date").isin(named + _days(clean)))
+    rows = clean.unionByName(rewritten.join(ids, "record_id", "left_anti").select(*clean.columns))
+    if not rewritten.isEmpty():
+        # What is read is about to be overwritten.
+        rows = rows.checkpoint()
+        # A day whose last record has moved away keeps one blank row, which readers pass over: a partition
+        # that gets no rows would not be replaced.
+        emptied = sorted(set(named) - set(_days(rows)))
+        blank = [tuple(day if f.name == "event_date" else None for f in _STORED_USAGE.fields) for day in emptied]
+        rows = rows.unionByName(spark.createDataFrame(blank, _STORED_USAGE))
     # Rebalancing by day lets adaptive execution size each day's files to
     # the advisory partition size: a big day is split over several tasks,
     # small days are merged, and no task writes a file per day.
-    (rows.unionByName(blank).hint("rebalance", "event_date")
+    (rows.hint("rebalance", "event_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(clean_path))
     rejected = (checked.where(F.col("reason").isNotNull()).select(*_QUARANTINE.fieldNames())
@@ -85,6 +92,11 @@ _STORED_USAGE = T.StructType([*CLEAN_USAGE.fields, T.StructField("delivered_serv
 _QUARANTINE = T.StructType([*USAGE_RECORDS.fields, T.StructField("reason", T.StringType())])
 
 
+def _days(rows: DataFrame) -> list[dt.date]:
+    """The distinct event dates of some rows."""
+    return [r.event_date for r in rows.select("event_date").distinct().collect()]
+
+
 def _stored_usage(spark: SparkSession, clean_path: str) -> DataFrame:
     try:
         stored = spark.read.schema(_STORED_USAGE).parquet(clean_path)
