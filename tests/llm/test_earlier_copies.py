@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 
-from subscriber_reports.llm.earlier_copies import earlier_copies, merged, nearest_smaller, remove_earlier_copies, repeated_windows
+from subscriber_reports.llm.earlier_copies import (document_earlier_copies, earlier_copies, merged, nearest_smaller,
+                                                   remove_earlier_copies, repeated_windows)
 from tests.llm.rows import ODD, documents, text
 
 
@@ -52,6 +54,19 @@ def test_all_earlier_strings_are_found(spark, length, most_slices):
     assert ranges_as_marks(rows, found) == covered(rows, length)
 
 
+def test_what_is_left_of_a_table(spark, tmp_path):
+    texts = made_up_texts()
+    documents(spark, texts, spans="clash").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {}
+    for doc_id, marks in covered(list(enumerate(texts)), 100).items():
+        data, runs = (texts[doc_id] or "").encode(), sum(b and not a for a, b in zip([False, *marks], marks, strict=False))
+        kept = bytes(byte for byte, gone in zip(data, marks, strict=True) if not gone)
+        expected[doc_id] = (len(data), sum(marks), runs, hashlib.sha256(kept).hexdigest())
+    got = document_earlier_copies(spark, str(tmp_path))
+    assert got.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert {r.doc_id: tuple(r)[1:] for r in got.collect()} == expected
+
+
 def test_windows_of_one_text_match_earlier_ones_only():
     data = np.frombuffer((text(1, 50) + text(2, 20) + text(1, 50)).encode(), np.uint8)
     starts = np.arange(len(data) - 40 + 1)

@@ -8,7 +8,7 @@ from zlib import crc32
 
 import pytest
 
-from subscriber_reports.llm.resampling import cutoff_key, draw_documents, gumbel_noise, rank_documents
+from subscriber_reports.llm.resampling import cutoff_key, document_resampling, draw_documents, gumbel_noise, rank_documents
 from tests.llm.rows import ODD, documents, text
 
 
@@ -41,6 +41,15 @@ def test_ranks_match_a_full_sort(spark, percent):
     assert {r.doc_id: list(r)[1:] for r in got} == plain_ranks(texts, target, percent, 20, 500, 7)
 
 
+def test_table_drawn_towards_the_benchmark(spark, tmp_path):
+    texts, target = [text(k, 15 + k % 20) for k in range(200)], [text(k, 30) for k in range(900, 905)]
+    documents(spark, texts, weight="clash").write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, target).withColumnRenamed("doc_id", "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = document_resampling(spark, str(tmp_path))
+    assert got.columns == ["doc_id", "n_features", "weight", "score", "rank"]
+    assert {r.doc_id: list(r)[1:] for r in got.collect()} == plain_ranks(texts, target, 25, 20, 10_000, 7)
+
+
 @pytest.mark.parametrize("n", [1, 2, 57, 4000])
 def test_cutoff_is_the_kth_key(spark, n):
     keys = sorted(((k * 7919) % 13, (k * 31) % 1000) for k in range(n))
