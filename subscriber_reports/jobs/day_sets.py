@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subscriber_reports.operators.activity import activity_days, as_date
-from subscriber_reports.session import fresh_path
+from subscriber_reports.session import fresh_path, shared_dir
 from subscriber_reports.sources.tables import read_table
 from subscriber_reports.streaming.changelog import read_changelog, write_batch
 
@@ -51,6 +51,7 @@ def _stored(spark: SparkSession, target: str, before: int | None = None) -> Data
 
 def add_delivery(usage: DataFrame, subscribers: DataFrame, target: str, delivery: int) -> None:
     """Add the activity of newly delivered usage to the stored sets; deliveries are numbered upwards."""
+    shared_dir(usage.sparkSession)
     new = day_sets(usage, subscribers).checkpoint()
     earlier = _stored(usage.sparkSession, target, delivery).join(
         new.select("activity_date").distinct(), "activity_date", "left_semi")

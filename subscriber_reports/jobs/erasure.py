@@ -1,20 +1,19 @@
 """Erasing lines that were terminated long ago from every table that names them.
 
-The cleaned tables are written to a folder of their own; rows are counted
-while they are written, and afterwards the new tables are searched again for
-erased ids and numbers. The caller switches over to them once the job is done.
+The cleaned tables are written to a folder of their own, and afterwards
+searched again for erased ids and numbers. The caller switches over to them once the job is done.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_reports.functions.usage import normalize_msisdn
 from subscriber_reports.operators.joins import spread_lookup
-from subscriber_reports.session import fresh_path
+from subscriber_reports.session import fresh_path, shared_dir
 from subscriber_reports.sources.tables import read_table, table_path
 
 #: Tables with a ``subscriber_id``, and what tells their rows apart.
@@ -35,6 +34,7 @@ class Erased:
 
 def erased_lines(subscribers: DataFrame, before: str) -> Erased:
     """Lines terminated before a date."""
+    shared_dir(subscribers.sparkSession)
     gone = (F.col("status") == "terminated") & (F.col("terminated_on") < F.lit(before).cast("date"))
     lines = subscribers.select("subscriber_id", "msisdn", F.coalesce(gone, F.lit(False)).alias("gone")).checkpoint()
     numbers = (lines.where("gone and msisdn is not null").select("msisdn").distinct()
@@ -80,11 +80,9 @@ def erase_lines(spark: SparkSession, folder: str, target: str, before: str = "20
                            .select(*docs.columns, F.lit(False).alias("blanked")))
     account = []
     for name, rows in cleaned.items():
-        written = Observation()
-        (rows.observe(written, F.count(F.lit(1)).alias("kept"), F.count_if("blanked").alias("blanked")).drop("blanked")
-         .write.mode("errorifexists").parquet(table_path(target, name)))
-        n_rows = read_table(spark, folder, name).count()
-        account.append((name, n_rows, n_rows - written.get["kept"], written.get["blanked"]))
+        rows.drop("blanked").write.mode("errorifexists").parquet(table_path(target, name))
+        n_rows, n_kept = (read_table(spark, place, name).count() for place in (folder, target))
+        account.append((name, n_rows, n_rows - n_kept, rows.where("blanked").count()))
     check_erased(spark, target, erased)
     return spark.createDataFrame(account, "table_name string, n_rows long, n_removed long, n_blanked long")
 

@@ -2,8 +2,9 @@
 
 A run looks at the files that no earlier run has dealt with. It first counts
 the invalid rows of each, then writes the rows of accepted files, valid and
-invalid ones apart, into a folder of its own. Rows are counted while they are
-written; only if the counts agree does the run enter its files in the ledger.
+invalid ones apart, into a folder of its own. What was written is counted from
+the files' footers; only if the counts agree does the run enter its files in
+the ledger.
 Readers go by the ledger, so a run that stops midway, or whose input changed
 under its hands, leaves nothing behind that counts, and its files are taken
 up again by the next run.
@@ -14,12 +15,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subscriber_reports.operators.joins import spread_lookup
-from subscriber_reports.session import fresh_path
+from subscriber_reports.session import fresh_path, shared_dir
 from subscriber_reports.sources.tables import USAGE_RECORDS, read_table
 
 LEDGER = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("n_rows", T.LongType()),
@@ -71,6 +72,7 @@ def accept_files(usage: DataFrame, subscribers: DataFrame, store: str, max_inval
     change between checking and writing.
     """
     spark, run = usage.sparkSession, uuid.uuid4().hex[:12]
+    shared_dir(spark)
     done = read_ledger(spark, store).select("source_file")
     names = usage.select("source_file").where("source_file is not null").distinct().join(done, "source_file", "left_anti")
     rows = checked_rows(usage, subscribers)
@@ -79,13 +81,12 @@ def accept_files(usage: DataFrame, subscribers: DataFrame, store: str, max_inval
              .withColumn("run", F.lit(run)).checkpoint())
     accepted = files.where("accepted")
     wanted = accepted.agg(F.coalesce(F.sum("n_rows"), F.lit(0)), F.coalesce(F.sum("n_invalid"), F.lit(0))).first()
-    written = Observation()
     loaded = spread_lookup(rows, accepted.select("source_file", "run"), "source_file", "record_id").where("run is not null")
-    loaded = loaded.observe(written, F.count(F.lit(1)).alias("n_rows"), F.count_if("invalid").alias("n_invalid"))
     (loaded.select(*_STORED.fieldNames()).write.mode("append").partitionBy("run", "invalid").parquet(f"{store}/rows"))
-    counts = written.get
-    if (counts["n_rows"], counts["n_invalid"]) != tuple(wanted):
-        raise LoadMismatchError(f"checked {tuple(wanted)} rows and invalid rows, but wrote {tuple(counts.values())}")
+    written = (_read(spark, f"{store}/rows", _STORED).where(F.col("run") == run)
+               .agg(F.count(F.lit(1)), F.count_if("invalid")).first())
+    if tuple(written) != tuple(wanted):
+        raise LoadMismatchError(f"checked {tuple(wanted)} rows and invalid rows, but wrote {tuple(written)}")
     files.select(*LEDGER.fieldNames()).coalesce(1).write.mode("append").parquet(f"{store}/ledger")
 
 
