@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Callable
 
 import regex
@@ -22,8 +23,12 @@ _MARKS = r"!-&(-/:-@\[-`{-~"
 #: Stretches that the word pattern never reads across: white space with the non-space run behind it,
 #: which ends early where punctuation follows plain letters, so that "end" and "end." share an entry.
 STRETCHES = re.compile(f"[{_SPACE}]*+(?:[A-Za-z]++(?=[{_MARKS}])|[^{_SPACE}]+)|[{_SPACE}]+")
-#: Entries a cache holds before it starts afresh; bounds memory (about 200 MB) on endless vocabularies.
-CACHE_ENTRIES = 1_000_000
+#: Bytes that each of the two caches may take before it starts afresh.
+CACHE_BYTES = 100 << 20
+#: Characters of the longest text that is remembered; longer ones, as in scripts without blanks, hardly repeat.
+LONGEST_KEPT = 64
+#: A dictionary entry's own share of the memory, while the dictionary grows.
+_ENTRY_BYTES = 100
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -84,18 +89,21 @@ class WordCache:
                             for k, piece in enumerate(self.added.split(text))])
 
     def _plain(self, text: str):
-        value = self.joined(map(self.stretches.__getitem__, STRETCHES.findall(text)))
-        for cache in (self.stretches, self.words):
-            if len(cache) > CACHE_ENTRIES:
-                cache.clear()
-        return value
+        return self.joined(map(self.stretches.__getitem__, STRETCHES.findall(text)))
 
 
 class _Remembered(dict):
     def __init__(self, compute: Callable):
         super().__init__()
         self.compute = compute
+        self.taken = 0
 
     def __missing__(self, key: str):
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= LONGEST_KEPT:
+            if self.taken > CACHE_BYTES:
+                self.clear()
+                self.taken = 0
+            self.taken += _ENTRY_BYTES + sys.getsizeof(key) + sys.getsizeof(value)
+            self[key] = value
         return value

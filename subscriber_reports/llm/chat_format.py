@@ -146,6 +146,9 @@ def format_chats(records: DataFrame, turns: Column, learn: str = "assistant") ->
     roles and texts count as empty; NULL turns give NULL. Columns of these
     names in the input are replaced.
     """
+    names = set(records.columns)
+    pieces = next(name for k in range(len(names) + 1) if (name := f"_pieces{k}") not in names)
+
     def piece(turn: Column) -> Column:
         head = F.concat(F.lit("<|turn|>"), escaped(F.coalesce(turn["role"], F.lit(""))), F.lit("<|text|>"))
         return F.struct(F.coalesce(turn["role"].eqNullSafe(F.lit(learn)), F.lit(False)).alias("learnt"),
@@ -160,10 +163,10 @@ def format_chats(records: DataFrame, turns: Column, learn: str = "assistant") ->
 
     nothing = F.struct(F.lit(0).cast("long").alias("at"),
                        F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans"))
-    text = F.array_join(F.transform("_pieces", lambda p: F.concat(p["head"], p["body"], F.lit("<|end|>\n"))), "")
-    return (records.withColumn("_pieces", F.transform(turns, piece))
-            .withColumns({"formatted": text, "loss_spans": F.aggregate("_pieces", nothing, add)["spans"]})
-            .drop("_pieces"))
+    text = F.array_join(F.transform(pieces, lambda p: F.concat(p["head"], p["body"], F.lit("<|end|>\n"))), "")
+    return (records.withColumn(pieces, F.transform(turns, piece))
+            .withColumns({"formatted": text, "loss_spans": F.aggregate(pieces, nothing, add)["spans"]})
+            .drop(pieces))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -183,18 +186,16 @@ def learnt_text(formatted: Column, loss_spans: Column) -> Column:
         formatted, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))), "")
 
 
-def conversation_digests(rows: DataFrame) -> DataFrame:
-    """Format conversations kept as one row per turn, and digest what reads back from the texts.
+def conversation_digests(records: DataFrame, *columns: str) -> DataFrame:
+    """Format conversations of one layout, and digest what reads back from the texts.
 
-    ``rows`` has ``conv_id, turn, role, text``; turns go in the order of
-    ``turn`` (NULL first, ties by role and text). Returns per conversation
-    its number of turns, a digest of roles and texts, the length and digest
-    of the text under the loss mask, and the length of the formatted text.
+    ``columns`` hold the conversation; their names and types are the layout
+    whose fingerprint selects the mapping. Returns per row ``conv_id``, the
+    number of turns, a digest of roles and texts, the length and digest of
+    the text under the loss mask, and the length of the formatted text. An
+    empty table gives no rows, and repeated rows give repeated results.
     """
-    chats = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("rows"))
-    messages = F.transform("rows", lambda r: F.struct(r["role"].alias("role"), r["text"].alias("content")))
-    chats = chats.select("conv_id", messages.alias("messages"))
-    chats = format_chats(chats, turns_of_columns(chats, "messages")).select(
+    chats = format_chats(records, turns_of_columns(records, *columns)).select(
         "conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
         learnt_text(F.col("formatted"), F.col("loss_spans")).alias("learnt"))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")

@@ -4,7 +4,7 @@ The benchmark's word windows form a hash set that is broadcast to the
 tasks. A document's words are looked up in the benchmark's vocabulary, and
 wherever a whole window consists of such words, the window itself is looked
 up word for word. A benchmark too large for one broadcast is worked through
-in blocks of bounded size.
+in blocks of a bounded number of windows.
 """
 
 from __future__ import annotations
@@ -23,8 +23,14 @@ from subscriber_reports.session import shared_dir
 
 #: Upper-case ASCII becomes lower case; ASCII other than letters and digits separates words.
 _WORD_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
-#: Bytes of benchmark text whose windows are broadcast together.
+#: The same words for Spark, before A-Z become lower case.
+_WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Benchmark words whose windows are broadcast together: under 400 bytes each in every Python worker.
+BLOCK_WORDS = 500_000
+#: Bytes of these words; only very long words reach it first.
 BLOCK_BYTES = 16 << 20
+#: Windows of one item that stay together; longer items are dealt over the blocks in pieces.
+PIECE_WINDOWS = 4096
 
 
 def normalised_words(text: str | None) -> list[bytes]:
@@ -35,12 +41,17 @@ def normalised_words(text: str | None) -> list[bytes]:
 def window_set(items: list[tuple], window: int) -> dict:
     """The windows of benchmark items, as sequences of word numbers, and which items have them."""
     vocabulary: dict[bytes, int] = {}
-    windows: dict[int, dict[bytes, set]] = {}
+    windows: dict[int, dict[bytes, frozenset]] = {}
+    alone: dict = {}
     for item, text in items:
+        # Most windows belong to one item; they share its set.
+        own = alone.setdefault(item, frozenset([item]))
         numbers = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in normalised_words(text)], np.int32)
         length = min(window, len(numbers))
         for start in range(len(numbers) - length + 1 if length else 0):
-            windows.setdefault(length, {}).setdefault(numbers[start:start + length].tobytes(), set()).add(item)
+            known, key = windows.setdefault(length, {}), numbers[start:start + length].tobytes()
+            before = known.get(key, own)
+            known[key] = before if item in before else before | own
     return {"vocabulary": vocabulary, "windows": windows}
 
 
@@ -62,11 +73,19 @@ def find_windows(text: str | None, known: dict) -> tuple[int, np.ndarray, set]:
 
 
 def _blocks(benchmark: DataFrame, window: int, id_col: str, text_col: str) -> Iterator[Broadcast]:
-    """Window sets of bounded size that together cover the benchmark."""
-    items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text")).where(
-        "text is not null")
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    n = -(-size // BLOCK_BYTES) or 1
+    """Window sets of bounded size that together cover the benchmark.
+
+    Pieces of a long item overlap by a window less one word, so that they
+    have the item's windows and no others.
+    """
+    words = benchmark.select(F.col(id_col).cast("string").alias("item"),
+                             F.regexp_extract_all(F.col(text_col), F.lit(_WORDS), F.lit(0)).alias("words")).where("size(words) > 0")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)), F.lit(PIECE_WINDOWS))
+    items = (words.select("item", "words", F.explode(starts).alias("start"))
+             .select("item", F.array_join(F.slice("words", F.col("start"), F.lit(PIECE_WINDOWS + window - 1)), " ").alias("text"))
+             .distinct())
+    size = items.agg(F.sum(F.regexp_count("text", F.lit(_WORDS))), F.sum(F.octet_length("text"))).first()
+    n = max(-(-(size[0] or 0) // BLOCK_WORDS), -(-(size[1] or 0) // BLOCK_BYTES), 1)
     block = F.pmod(F.xxhash64("item", "text"), F.lit(n))
     for k in range(n):
         rows = items.where(block == k).collect()

@@ -1,11 +1,12 @@
 """Passages repeated across documents, by content-defined chunks.
 
-A gear hash rolls over a text's bytes, and the text is cut wherever the hash
-is higher than at all bytes nearby. A cut depends on the bytes around it
-alone, so the same passage is cut alike wherever it stands, and an insertion
-moves no cut but those next to it. Chunks meet by digest; consecutive chunks
-that other documents have too form a repeated passage once they are long
-enough together, so that stock phrases and chance digests do not count.
+A gear hash rolls over a text's bytes, and the text is cut after each word
+where the hash is higher than after all words nearby. A cut depends on the
+words around it alone, so the same passage is cut alike wherever it stands,
+and an insertion moves no cut but those next to it. Chunks meet by digest;
+consecutive chunks that other documents have too form a repeated passage once
+they have enough words together, so that stock phrases and chance digests do
+not count.
 """
 
 from __future__ import annotations
@@ -22,37 +23,58 @@ from pyspark.sql.types import StringType
 
 #: One random 32-bit number per byte value.
 _GEAR = np.random.default_rng(seed=20240201).integers(0, 1 << 32, 256, dtype=np.uint32)
-#: A cut's hash is the highest among so many bytes on either side (a power of two): chunks have twice that on average.
-_REACH = 16
+#: Bits that the hash moves up by with each byte when texts are cut: it covers the last 8 bytes.
+_SHIFT = 4
+#: A cut's hash is the highest among so many words on either side: chunks have twice that and one more on average.
+_REACH = 3
+#: Bytes of a run without blanks that count as one word.
+_WORD_BYTES = 32
 #: Chunks handed over at a time.
 _ROWS = 1 << 18
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The rolling hash after each byte: ``h = 2 h + gear[byte]`` in 32 bits, for all bytes at once."""
-    hashes = _GEAR[data]
-    for shift in (1, 2, 4, 8, 16):
+def gear_hashes(data: np.ndarray, shift: int = 1) -> np.ndarray:
+    """The rolling hash after each byte: ``h = (h << shift) + gear[byte]`` in 32 bits, for all bytes at once."""
+    hashes, covered = _GEAR[data], 1
+    while covered * shift < 32:
         # Each step doubles the number of bytes that a hash covers.
-        earlier = hashes[:-shift] << np.uint32(shift)
+        earlier = hashes[:-covered] << np.uint32(covered * shift)
         hashes = hashes.copy()
-        hashes[shift:] += earlier
+        hashes[covered:] += earlier
+        covered *= 2
     return hashes
 
 
-def chunk_ends(data: bytes) -> np.ndarray:
-    """Where the chunks of a text end: at the bytes whose hash tops the ``_REACH`` before and after, and at its end."""
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """Where words end: runs without blanks, single Chinese characters or kana, and every 32 bytes of longer runs."""
+    filled = data > 0x20
+    # UTF-8 writes these characters with three bytes, the first of them from E3 to E9.
+    begins = filled & (~np.concatenate(([False], filled[:-1])) | ((data >= 0xE3) & (data <= 0xE9)))
+    starts = np.flatnonzero(begins)
+    ends = np.flatnonzero(filled & np.concatenate((~filled[1:] | begins[1:], [True]))) + 1
+    more = (ends - starts - 1) // _WORD_BYTES
+    if not more.any():
+        return ends
+    part = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+    return np.sort(np.concatenate((ends, np.repeat(starts, more) + part * _WORD_BYTES)))
+
+
+def chunk_ends(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chunks of a text end, the last at the text's end, and the number of words in each."""
     if not data:
-        return np.zeros(0, np.int64)
-    hashes = gear_hashes(np.frombuffer(data, np.uint8))
-    # Highest hash of each stretch of _REACH bytes, with zeros around the text.
-    highest = np.pad(hashes, _REACH)
-    step = 1
-    while step < _REACH:
-        highest = np.maximum(highest[:-step], highest[step:])
-        step *= 2
-    n = len(hashes)
-    cuts = np.flatnonzero((hashes > highest[:n]) & (hashes >= highest[_REACH + 1:_REACH + 1 + n])) + 1
-    return cuts if len(cuts) and cuts[-1] == n else np.append(cuts, n)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    values = np.frombuffer(data, np.uint8)
+    words = word_ends(values)
+    hashes = gear_hashes(values, _SHIFT)[words - 1]
+    n, around = len(hashes), np.pad(hashes, _REACH)
+    top = np.ones(n, bool)
+    for k in range(1, _REACH + 1):
+        top &= (hashes > around[_REACH - k:_REACH - k + n]) & (hashes >= around[_REACH + k:_REACH + k + n])
+    cuts = np.flatnonzero(top)
+    ends, counted = words[cuts], cuts + 1
+    if not len(ends) or ends[-1] < len(data):
+        ends, counted = np.append(ends, len(data)), np.append(counted, n)
+    return ends, np.diff(counted, prepend=0)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,74 +82,77 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array(np.repeat(ids, [len(e) for e in ends])), pa.array(np.concatenate(starts).astype(np.int32)),
-             pa.array(np.concatenate(ends).astype(np.int32)),
-             pa.array(np.array(digests, np.uint64).view(np.int64))], names=["id", "start", "end", "digest"])
+             pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(words).astype(np.int32)),
+             pa.array(np.array(digests, np.uint64).view(np.int64))], names=["id", "start", "end", "words", "digest"])
 
-    ids, starts, ends, digests = [], [], [], []
+    ids, starts, ends, words, digests = [], [], [], [], []
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             data = text.as_py().encode()
-            last = chunk_ends(data)
+            last, counted = chunk_ends(data)
             first = np.concatenate(([0], last[:-1]))
             ids.append(doc_id)
             starts.append(first)
             ends.append(last)
+            words.append(counted)
             digests += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
             if len(digests) >= _ROWS:
                 yield rows()
-                ids, starts, ends, digests = [], [], [], []
+                ids, starts, ends, words, digests = [], [], [], [], []
     if digests:
         yield rows()
 
 
-def runs(starts: np.ndarray, ends: np.ndarray, min_bytes: int) -> list[dict]:
-    """Join adjoining chunks, sorted by start, and keep what is long enough."""
+def runs(starts: np.ndarray, ends: np.ndarray, words: np.ndarray, min_words: int) -> list[dict]:
+    """Join adjoining chunks, sorted by start, and keep what has enough words."""
     if not len(starts):
         return []
-    breaks = np.flatnonzero(starts[1:] > ends[:-1]) + 1
-    first, last = starts[np.concatenate(([0], breaks))], ends[np.concatenate((breaks - 1, [len(ends) - 1]))]
-    return [{"start": a, "end": b} for a, b in zip(first.tolist(), last.tolist(), strict=True) if b - a >= min_bytes]
+    first = np.concatenate(([0], np.flatnonzero(starts[1:] > ends[:-1]) + 1))
+    last = np.append(first[1:], len(ends)) - 1
+    enough = np.add.reduceat(words, first) >= min_words
+    return [{"start": a, "end": b} for a, b in zip(starts[first[enough]].tolist(), ends[last[enough]].tolist(), strict=True)]
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def _passages(min_bytes: int):
+def _passages(min_words: int):
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shared, repeats = [], []
             for doc_id, chunks in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                start, end, first_id = (chunks.values.field(k).to_numpy() for k in range(3))
+                start, end, words, first_id = (chunks.values.field(k).to_numpy() for k in range(4))
                 order = np.argsort(start, kind="stable")
-                start, end, earlier = start[order], end[order], first_id[order] < doc_id
-                shared.append(runs(start, end, min_bytes))
-                repeats.append(runs(start[earlier], end[earlier], min_bytes))
+                start, end, words, earlier = start[order], end[order], words[order], first_id[order] < doc_id
+                shared.append(runs(start, end, words, min_words))
+                repeats.append(runs(start[earlier], end[earlier], words[earlier], min_words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(shared, _SPANS), pa.array(repeats, _SPANS)], names=["id", "shared", "repeats"])
 
     return join
 
 
-def repeated_passages(docs: DataFrame, min_bytes: int = 120, id_col: str = "doc_id",
+def repeated_passages(docs: DataFrame, min_words: int = 24, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``<id_col>, shared, repeats``: the documents that have long passages in common with others.
 
     Both columns are byte ranges of the UTF-8 text, in order. ``shared`` are
     the passages that some other document has too; ``repeats`` are those that
     documents with smaller ids have, so that they can go without losing the
-    text. Ranges cover whole chunks, about 32 bytes each, so some words at
-    either end of a passage lie outside. Stretches of chunks below
-    ``min_bytes`` do not count. Ids must be integers; rows without an id or
+    text. Ranges cover whole chunks, about 7 words each, so some words at
+    either end of a passage lie outside. Stretches of chunks with fewer than
+    ``min_words`` do not count; at 24, a passage of 51 words is found
+    wherever its chunks lie. Ids must be integers; rows without an id or
     text are passed over, and rows with equal ids count as one document.
     Other columns are not read.
     """
     chunks = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
               .where("id is not null and text <> ''")
-              .mapInArrow(_chunks, "id long, start int, end int, digest long"))
+              .mapInArrow(_chunks, "id long, start int, end int, words int, digest long"))
     known = (chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
              .where("first_id < last_id").select("digest", "first_id"))
-    return (chunks.join(known, "digest").groupBy("id").agg(F.collect_list(F.struct("start", "end", "first_id")).alias("chunks"))
-            .mapInArrow(_passages(min_bytes),
+    return (chunks.join(known, "digest").groupBy("id").agg(F.collect_list(F.struct("start", "end", "words", "first_id")).alias("chunks"))
+            .mapInArrow(_passages(min_words),
                         "id long, shared array<struct<start:int,end:int>>, repeats array<struct<start:int,end:int>>")
             .where("size(shared) > 0").withColumnRenamed("id", id_col))
 
@@ -143,14 +168,14 @@ def without_spans(text: str | None, spans) -> str | None:
     return b"".join([*kept, data[at:]]).decode(errors="ignore")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 120, id_col: str = "doc_id",
+def remove_repeats(docs: DataFrame, min_words: int = 24, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``docs`` with each repeated passage left in the document with the smallest id only.
 
     All rows and columns stay; a copy of an earlier document keeps an empty text.
     """
     cut = F.pandas_udf(lambda texts, spans: pd.Series([*map(without_spans, texts, spans)], dtype=object), StringType())
-    found = repeated_passages(docs, min_bytes, id_col, text_col).select(F.col(id_col).alias("id"), "repeats")
+    found = repeated_passages(docs, min_words, id_col, text_col).select(F.col(id_col).alias("id"), "repeats")
     rows = docs.select(F.col(id_col).alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return (rows.join(found, "id", "left")
             .select(F.col("row").withField(text_col, cut(F.col(f"row.{text_col}"), "repeats")).alias("row"))
@@ -158,7 +183,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 120, id_col: str = "doc_id"
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents of the ``documents`` table that share passages of about 30 words or more with others.
+    """Documents of the ``documents`` table that share passages of about 35 words or more with others.
 
     Gives the shared byte ranges, those that earlier documents have already,
     and the bytes of both.

@@ -53,12 +53,22 @@ def test_empty_lists_are_conversations_without_turns(spark):
     assert [r[0] for r in rows.select(turns_of_json(F.col("record"))).collect()] == [[], []]
 
 
-def test_digests_of_turn_rows(spark):
-    rows = [(1, 1, "assistant", "b<|"), (1, 0, "user", "a"), (2, 0, None, None), (1, 2, "assistant", "é")]
-    got = {r.conv_id: tuple(r)[1:5] for r in conversation_digests(
-        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-
-    def sha(value):
-        return hashlib.sha256(value.encode()).hexdigest()
-
-    assert got == {1: (3, sha("user\na\nassistant\nb<|\nassistant\né\n"), 4, sha("b<|é")), 2: (1, sha("\n\n"), 0, sha(""))}
+@pytest.mark.parametrize("columns,kind,value", [
+    (["prompt", "response"], "prompt string, response string", ("a", "b<|é")),
+    (["conversations"], "conversations array<struct<`from`:string,value:string>>", ([("human", "a"), ("gpt", "b<|é")],)),
+    (["messages"], "messages array<struct<role:string,content:string>>", ([("user", "a"), ("assistant", "b<|é")],)),
+])
+def test_digests_are_the_same_in_every_layout(spark, columns, kind, value):
+    records = spark.createDataFrame([(1, "clash", "clash", *value), (1, "clash", "clash", *value)],
+                                    f"conv_id long, turns string, _pieces0 string, {kind}")
+    digest = {k: hashlib.sha256(v.encode()).hexdigest() for k, v in
+              {"turns": "user\na\nassistant\nb<|é\n", "loss": "b<|é"}.items()}
+    text = "<|turn|>user<|text|>a<|end|>\n<|turn|>assistant<|text|>b<\\|é<|end|>\n"
+    assert [tuple(r) for r in conversation_digests(records, *columns).collect()] == [
+        (1, 2, digest["turns"], 4, digest["loss"], len(text))] * 2
+    assert conversation_digests(records.where("false"), *columns).count() == 0
+
+
+def test_formatting_keeps_all_columns(spark):
+    rows = spark.createDataFrame([("x", "a", "b")], "_pieces string, prompt string, response string")
+    assert format_chats(rows, turns_of_columns(rows, "prompt", "response")).columns == [*rows.columns, "formatted", "loss_spans"]

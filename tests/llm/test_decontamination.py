@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 from subscriber_reports.llm import decontamination
-from subscriber_reports.llm.decontamination import benchmark_overlap, drop_contaminated
+from subscriber_reports.llm.decontamination import benchmark_overlap, drop_contaminated, window_set
 from tests.llm.rows import ODD, documents, text
 
 ITEMS = [text(20, 30), text(21, 10), "Harbour; LAMP!", None, "...", text(20, 30), "É é ß 一二"]
@@ -48,10 +49,31 @@ def test_matches_a_direct_search(spark):
 
 
 def test_benchmark_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 150)
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 30)
+    monkeypatch.setattr(decontamination, "PIECE_WINDOWS", 7)
     _check(spark)
 
 
+def test_blocks_of_a_long_benchmark_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 20_000)
+    monkeypatch.setattr(decontamination, "PIECE_WINDOWS", 500)
+    long = " ".join(f"w{i}" for i in range(100_000))
+    items = documents(spark, [long, text(1, 500), long])
+    sizes = [sum(map(len, known.value["windows"].values()))
+             for known in decontamination._blocks(items.where("doc_id < 2"), 10, "doc_id", "text")]
+    assert len(sizes) == 6 and sum(sizes) == 100_000 - 9 + 500 - 9 and max(sizes) < 30_000
+
+
+def test_memory_of_a_window():
+    items = [(str(k), " ".join(f"w{k}x{i}" for i in range(500))) for k in range(40)]
+    tracemalloc.start()
+    try:
+        known = window_set(items, 10)
+        assert tracemalloc.get_traced_memory()[0] < 400 * 20_000 and len(known["vocabulary"]) == 20_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_empty_tables(spark):
     docs = documents(spark, TEXTS)
     none = documents(spark, ["x"]).withColumnRenamed("doc_id", "item_id").where("false")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from subscriber_reports.llm.substring_dedup import gear_hashes, remove_repeats, repeated_passages, without_spans
+from subscriber_reports.llm.substring_dedup import chunk_ends, gear_hashes, remove_repeats, repeated_passages, without_spans
 from tests.llm.rows import ODD, documents, text
 
 
@@ -43,6 +44,38 @@ def test_planted_passages(spark):
     assert all(left[i] == texts[i] for i in range(120) if i not in found or not found[i].repeats)
 
 
+def _shared_windows(texts, size):
+    """Documents with ``size`` consecutive words that another document has too, by looking at all of them."""
+    seen = {}
+    for i, t in enumerate(texts):
+        words = t.split()
+        for k in range(len(words) - size + 1):
+            seen.setdefault(tuple(words[k:k + size]), set()).add(i)
+    return set().union(*(found for found in seen.values() if len(found) > 1))
+
+
+@pytest.mark.parametrize("alphabet,length", [("0123456789", 1), ("abcdefghijklmnopqrstuvwxyz", 2), ("一二三四五六七八九十", 1)])
+def test_passages_of_short_words(spark, alphabet, length):
+    rng = np.random.default_rng(length)
+
+    def words(n):
+        return ["".join(rng.choice(list(alphabet), length)) for _ in range(n)]
+
+    texts = []
+    for i in range(80):
+        middle = middle if i % 2 and i < 60 else words(51)
+        texts.append(" ".join([*words(30 + i), *middle, *words(25)]))
+    found = {r.doc_id for r in repeated_passages(documents(spark, texts)).collect()}
+    assert found == _shared_windows(texts, 51) == set(range(60))
+
+
+def test_words_of_chunks():
+    for value, n in [("a bc  d\n", 3), ("一二三 four", 4), ("x" * 65, 3), (" \n ", 0), ("", 0), (_prose(3, 500), 500)]:
+        ends, words = chunk_ends(value.encode())
+        assert words.sum() == n
+        assert list(ends) == sorted(set(ends)) and (ends[-1] if len(ends) else 0) == len(value.encode())
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD, row="clash")
     again = docs.unionByName(docs.selectExpr("cast(null as long) as doc_id", "text", "row")).unionByName(docs.where("doc_id = 5"))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from subscriber_reports.llm.byte_bpe import STRETCHES, WORDS
+from subscriber_reports.llm import byte_bpe
+from subscriber_reports.llm.byte_bpe import STRETCHES, WORDS, WordCache
 from subscriber_reports.llm.token_counts import token_counts
 from subscriber_reports.llm.token_store import WaveletMatrix, read_token_index, write_token_store
 from tests.llm.rows import ODD, documents, text
@@ -41,6 +43,20 @@ def test_stretches_never_cut_a_word():
         assert [w for stretch in STRETCHES.findall(text) for w in WORDS.findall(stretch)] == WORDS.findall(text)
 
 
+@pytest.mark.parametrize("letters,length", [("abcdefghijklmnop", 8), ("一二三四五六七八", 300), ("一二三四五六七八", 40)])
+def test_remembered_words_stay_within_their_limit(monkeypatch, letters, length):
+    monkeypatch.setattr(byte_bpe, "CACHE_BYTES", 1 << 20)
+    draw = random.Random(7)
+    cache = WordCache([], lambda word: word.encode(), lambda token: b"", b"".join)
+    tracemalloc.start()
+    try:
+        for _ in range(20_000):
+            cache.of_text("".join(draw.choices(letters, k=length)) + ".")
+        assert tracemalloc.get_traced_memory()[1] < 3 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_refuses_other_kinds_of_vocabulary(spark):
     with pytest.raises(ValueError, match="byte-level"):
         token_counts(documents(spark, ["a"]), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
