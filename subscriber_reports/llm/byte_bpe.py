@@ -9,9 +9,13 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: The word pattern of byte-level BPE vocabularies.
@@ -29,6 +33,11 @@ CACHE_BYTES = 100 << 20
 LONGEST_KEPT = 64
 #: A dictionary entry's own share of the memory, while the dictionary grows.
 _ENTRY_BYTES = 100
+#: Bytes of text whose pieces are told apart at a time.
+BLOCK_BYTES = 16 << 20
+#: Bytes that are plain white space, plain letters, and the marks of ``_MARKS``.
+_IS_SPACE, _IS_LETTER, _IS_MARK = (np.isin(np.arange(256), [*kind]) for kind in (
+    b"\t\n\v\f\r ", string.ascii_letters.encode(), string.punctuation.replace("'", "").encode()))
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -56,6 +65,47 @@ def read_spec(path: str) -> str:
     return text
 
 
+def text_blocks(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``BLOCK_BYTES`` of text in ``column``, each of one row at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
+    at = done = 0
+    while at < len(ends):
+        until = max(int(np.searchsorted(ends, done + BLOCK_BYTES, "right")), at + 1)
+        yield batch.slice(at, until - at)
+        at, done = until, int(ends[until - 1])
+
+
+def distinct_pieces(texts: pa.Array, whole: pa.Array | None = None) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Cut texts into pieces that the word pattern never reads across, and list each distinct piece once.
+
+    Gives the distinct pieces, for every piece in order its place in that
+    list, and where each text's pieces start, with the end of the last one.
+    Cuts lie before white space that follows something else, and between
+    plain letters and punctuation. Characters that may themselves be white
+    space beyond ASCII get no cut behind them, which only makes a piece
+    longer. Texts marked in ``whole`` are one piece. A null text has no
+    pieces, like an empty one.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    starts, space = np.zeros(len(data), bool), _IS_SPACE[data]
+    starts[1:] = space[1:] & ~space[:-1]
+    beyond = np.flatnonzero(starts[1:] & (data[:-1] >= 0x80)) + 1
+    # White space beyond ASCII is encoded as C2 xx or as E1, E2 or E3 xx xx.
+    lead = data.take(beyond - 3, mode="wrap")
+    starts[beyond] = (data[beyond - 2] != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
+    starts[1:] |= _IS_LETTER[data[:-1]] & _IS_MARK[data[1:]]
+    for i in [] if whole is None else np.flatnonzero(whole):
+        starts[offsets[i]:offsets[i + 1]] = False
+    starts[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(starts)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [
+        None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
+    return pieces.dictionary.to_pylist(), pieces.indices.to_numpy(), np.searchsorted(starts, offsets)
+
+
 class WordCache:
     """Values of texts put together from the values of their words.
 
@@ -88,6 +138,15 @@ class WordCache:
         return self.joined([self.of_added(piece) if k % 2 else self._plain(piece)
                             for k, piece in enumerate(self.added.split(text))])
 
+    def of_pieces(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
+        """The values of the distinct pieces of many texts, with the places and starts of ``distinct_pieces``."""
+        if self.added is None:
+            pieces, places, starts = distinct_pieces(texts)
+            return [self.stretches[piece] for piece in pieces], places, starts
+        marked = pc.fill_null(pc.match_substring_regex(texts, self.added.pattern), False)
+        pieces, places, starts = distinct_pieces(texts, marked)
+        return [self.of_text(piece) if self.added.search(piece) else self.stretches[piece] for piece in pieces], places, starts
+
     def _plain(self, text: str):
         return self.joined(map(self.stretches.__getitem__, STRETCHES.findall(text)))
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from subscriber_reports.llm.byte_bpe import WordCache, read_spec
+from subscriber_reports.llm.byte_bpe import WordCache, read_spec, text_blocks
 from subscriber_reports.session import fresh_path
 
 _MAGIC = b"WVM1"
@@ -159,6 +159,17 @@ def encoder(spec: str) -> tuple[WordCache, np.dtype, int]:
                      lambda token: packed[tokenizer.token_to_id(token)], b"".join), kind, levels
 
 
+def encode_documents(cache: WordCache, texts: pa.Array, end: bytes) -> list[memoryview]:
+    """The bytes of each text's token ids, with ``end`` behind them."""
+    pieces, places, starts = cache.of_pieces(texts)
+    places = np.insert(places, starts[1:], len(pieces))
+    joined = pa.array([*pieces, end], pa.large_binary()).take(pa.array(places))
+    # One end token was put behind each text before.
+    borders = np.frombuffer(joined.buffers()[1], np.int64)[starts + np.arange(len(starts))].tolist()
+    ids = memoryview(joined.buffers()[2])
+    return [ids[a:b] for a, b in zip(borders, borders[1:], strict=False)]
+
+
 def _write_shards(shared, end_id: int, shard_tokens: int):
     """Task function: (id, text) in order to shards."""
 
@@ -169,7 +180,7 @@ def _write_shards(shared, end_id: int, shard_tokens: int):
         cache, kind, levels = state["encoder"]
         end, part = np.array([end_id], kind).tobytes(), TaskContext.get().partitionId()
         ids: list[int | None] = []
-        encoded: list[bytes] = []
+        encoded: list[memoryview] = []
         shard = size = 0
 
         def finished() -> pa.RecordBatch:
@@ -181,11 +192,11 @@ def _write_shards(shared, end_id: int, shard_tokens: int):
             return pa.RecordBatch.from_arrays(
                 columns, names=["part", "shard", "n_tokens", "doc_ids", "doc_tokens", "tokens"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+        for block in (block for batch in batches for block in text_blocks(batch, 1)):
+            for doc_id, tokens in zip(block.column(0).to_pylist(), encode_documents(cache, block.column(1), end), strict=True):
                 ids.append(doc_id)
-                encoded.append(cache.of_text(text.as_py() or "") + end)
-                size += len(encoded[-1]) // kind.itemsize
+                encoded.append(tokens)
+                size += len(tokens) // kind.itemsize
                 if size >= shard_tokens:
                     yield finished()
                     ids, encoded, shard, size = [], [], shard + 1, 0

@@ -8,13 +8,14 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from subscriber_reports.llm import byte_bpe
-from subscriber_reports.llm.byte_bpe import STRETCHES, WORDS, WordCache
+from subscriber_reports.llm.byte_bpe import STRETCHES, WORDS, WordCache, distinct_pieces, read_spec, text_blocks
 from subscriber_reports.llm.token_counts import token_counts
-from subscriber_reports.llm.token_store import WaveletMatrix, read_token_index, write_token_store
+from subscriber_reports.llm.token_store import WaveletMatrix, encode_documents, encoder, read_token_index, write_token_store
 from tests.llm.rows import ODD, documents, text
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -43,6 +44,30 @@ def test_stretches_never_cut_a_word():
         assert [w for stretch in STRETCHES.findall(text) for w in WORDS.findall(stretch)] == WORDS.findall(text)
 
 
+def test_pieces_never_cut_a_word():
+    draw = random.Random(6)
+    texts = [None, "", *("".join(draw.choices("ab Zé'’.,!_-\t\n \x1c\u3000\u2009½Ⅷ9ñs tre²%…\x85日", k=draw.randint(0, 14)))
+                         for _ in range(20_000)), ""]
+    for column in (pa.array(texts), pa.array(texts).slice(1, 50), pa.array([None, ""], pa.string())):
+        pieces, places, starts = distinct_pieces(column)
+        assert len(set(pieces)) == len(pieces)
+        for text_, a, b in zip(column.to_pylist(), starts, starts[1:], strict=False):
+            found = [pieces[k] for k in places[a:b]]
+            assert "".join(found) == (text_ or "")
+            assert [w for piece in found for w in WORDS.findall(piece)] == WORDS.findall(text_ or "")
+
+
+def test_blocks_of_texts_encode_like_the_library(monkeypatch, encoded):
+    monkeypatch.setattr(byte_bpe, "BLOCK_BYTES", 500)
+    cache, kind, _ = encoder(read_spec(VOCABULARY))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(TEXTS))), pa.array(TEXTS)], names=["id", "text"])
+    blocks = list(text_blocks(batch, 1))
+    assert len(blocks) > 2
+    got = [np.frombuffer(ids, kind).tolist() for block in blocks
+           for ids in encode_documents(cache, block.column(1), np.array([2], kind).tobytes())]
+    assert got == [[*ids, 2] for ids in encoded]
+
+
 @pytest.mark.parametrize("letters,length", [("abcdefghijklmnop", 8), ("一二三四五六七八", 300), ("一二三四五六七八", 40)])
 def test_remembered_words_stay_within_their_limit(monkeypatch, letters, length):
     monkeypatch.setattr(byte_bpe, "CACHE_BYTES", 1 << 20)
