@@ -383,12 +383,15 @@ def approx_active_subscribers(spark: SparkSession, folder: str, lg_config_k: int
     """Daily active subscribers per segment from HyperLogLog sketches.
 
     Each (day, segment) keeps one sketch of fixed size (2^lg_config_k
-    registers), merged map-side; the sketches could be stored and unioned
-    into weekly or monthly uniques without rescanning usage.
+    registers), filled from the usage rows themselves and merged map-side;
+    no list of distinct subscribers is built, and repeated rows change
+    nothing. The sketches could be stored and unioned into weekly or monthly
+    uniques without rescanning usage.
     """
     usage, subs = _usage_and_register(spark, folder)
-    days = activity_days(usage, subs, dims=("segment",))
-    return (days.groupBy(F.col("activity_date").alias("report_date"), "segment")
+    return (valid_usage(usage).select("subscriber_id", event_date().alias("report_date"))
+            .join(register_columns(subs, ["segment"]), "subscriber_id")
+            .groupBy("report_date", "segment")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("subscriber_id", lg_config_k))
                  .cast("double").alias("active_estimate")))
 
