@@ -1,17 +1,22 @@
 """Near-duplicate embeddings by product quantisation.
 
-Vectors are sorted into inverted lists by their nearest coarse centroid, and
-what is left after the centroid is coded by subspace: each part of the
-residual becomes the number of its nearest codeword. A query visits every
-list that can hold a partner, reads approximate distances to the list's
+Vectors of a label are compared in one task, or in one for each of a few
+coarse cells where a label has more than a task can hold. Only vectors near
+the border between two cells are sent to both, so what is shuffled grows with
+the vectors and not with the comparisons.
+
+Within a task, vectors are sorted into inverted lists by their nearest
+centroid, and what is left after the centroid is coded by subspace: each part
+of the residual becomes the number of its nearest codeword. A query visits
+every list that can hold a partner, reads approximate distances to the list's
 members from a table of its own distances to all codewords, and compares
 exactly with those that may be close enough.
 
-Both steps keep every true partner: the number of lists to visit follows
-from the distance to the borders between centroids, and each member carries
-the length that its code leaves out. Exact copies are compared once. Lists
-too large for one task are cut into blocks, and a block reports counts and
-one link per vector, never pairs.
+All steps keep every true partner: the cells and lists to visit follow from
+the distance to the borders between centroids, and each member carries the
+length that its code leaves out. Exact copies are compared once. Cells too
+large for one task are cut into blocks, and a task reports for each vector the
+number of its links and one vector of its group, never pairs.
 """
 
 from __future__ import annotations
@@ -24,14 +29,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_reports.llm.batches import sorted_groups
+from subscriber_reports.llm.batches import DisjointSets, sorted_groups
 from subscriber_reports.operators.graph import connected_components
 from subscriber_reports.session import shared_dir
 
 #: Vectors that centroids and codewords are fitted on at most.
 SAMPLE_ROWS = 16_384
-#: Vectors per inverted list aimed at, and members or queries that one task compares at a time.
-LIST_ROWS, BLOCK_ROWS = 512, 4096
+#: Vectors per inverted list aimed at, and vectors of 64 components that one task holds; of longer ones it holds fewer.
+LIST_ROWS, BLOCK_ROWS = 512, 524_288
 
 
 def k_means(x: np.ndarray, k: int, rounds: int = 12, seed: int = 0) -> np.ndarray:
@@ -56,14 +61,14 @@ def _unit(data: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def fit_quantizer(sample: np.ndarray, lists: int, parts: int = 8, codewords: int = 256) -> dict:
-    """Coarse centroids and, for each part of the residual, its codewords."""
+def fit_quantizer(sample: np.ndarray, lists: int, cells: int = 1, parts: int = 8, codewords: int = 256) -> dict:
+    """Centroids of cells and of lists and, for each part of what a list's centroid leaves, its codewords."""
     x = _unit(sample)
     centres = k_means(x, lists)
     residual = x - centres[_squared(x, centres).argmin(axis=1)]
     cuts = np.linspace(0, x.shape[1], min(parts, x.shape[1]) + 1).astype(int).tolist()
     books = [k_means(residual[:, a:b], codewords, rounds=6) for a, b in zip(cuts, cuts[1:], strict=False)]
-    return {"centres": centres, "cuts": cuts, "books": books}
+    return {"cells": k_means(x, cells), "centres": centres, "cuts": cuts, "books": books}
 
 
 def _codes(residual: np.ndarray, model: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -76,64 +81,95 @@ def _codes(residual: np.ndarray, model: dict) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.sqrt(left)
 
 
+def _within_reach(x: np.ndarray, centres: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centroid of each vector, and for all centroids whether a partner can be nearest to it."""
+    squared = _squared(x, centres)
+    own = squared.argmin(axis=1)
+    # A partner can lie beyond the border between both centroids only if that border is within the radius.
+    to_border = squared - squared[np.arange(len(x)), own][:, None]
+    return own, to_border <= 2 * (radius + 1e-6) * np.sqrt(_squared(centres, centres))[own]
+
+
 def _assign(shared: Broadcast, radius: float):
-    """Task function: distinct vectors to one row as a member, and one as a query for each list to visit."""
+    """Task function: distinct vectors to one row for their cell, and one for each later cell with possible partners."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        centres = model["centres"]
-        between = np.sqrt(_squared(centres, centres))
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, groups, counts = (batch.column(k).to_numpy() for k in range(3))
-            data = batch.column(3).flatten().to_numpy().astype("<f4").reshape(len(ids), -1)
-            x = _unit(data)
-            squared = _squared(x, centres)
-            own = squared.argmin(axis=1)
-            codes, left = _codes(x - centres[own], model)
-            # A partner can lie in another list only if the border between both centroids is within the radius.
-            to_border = squared - squared[np.arange(len(x)), own][:, None]
-            query, visited = np.nonzero(to_border <= 2 * (radius + 1e-6) * between[own])
-            rows = np.concatenate((np.arange(len(x)), query))
-            vectors, coded = [v.tobytes() for v in data], [c.tobytes() for c in codes]
+            n = batch.num_rows
+            data = batch.column(3).flatten().to_numpy().astype("<f4").reshape(n, -1)
+            own, near = _within_reach(_unit(data), shared.value["cells"], radius)
+            guest, visited = np.nonzero(near & (np.arange(near.shape[1]) > own[:, None]))
+            rows = np.concatenate((np.arange(n), guest))
+            ids, groups, counts = (batch.column(k).to_numpy()[rows] for k in range(3))
+            vectors = [v.tobytes() for v in data]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(groups[rows]), pa.array(np.concatenate((own, visited)).astype(np.int32)),
-                 pa.array(np.repeat([0, 1], [len(x), len(query)]).astype(np.int32)), pa.array(ids[rows]),
-                 pa.array(counts[rows]), pa.array([vectors[i] for i in rows], pa.binary()),
-                 pa.array([coded[i] for i in rows], pa.binary()), pa.array(left[rows])],
-                names=["grp", "list", "asks", "id", "copies", "vector", "code", "left_out"])
+                [pa.array(groups), pa.array(np.concatenate((own, visited)).astype(np.int32)),
+                 pa.array(np.repeat([0, 1], [n, len(guest)]).astype(np.int32)), pa.array(ids), pa.array(counts),
+                 pa.array([vectors[i] for i in rows], pa.binary())],
+                names=["grp", "cell", "guest", "id", "copies", "vector"])
 
     return assign
 
 
+def _join_linked(sets: DisjointSets, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:
+    """Put all that ``linked`` connects into one set, without going through its pairs one by one."""
+    while True:
+        open_rows = np.flatnonzero(linked.any(axis=1))
+        if not len(open_rows):
+            return
+        rows, linked = rows[open_rows], linked[open_rows]
+        for i, j in zip(rows.tolist(), columns[linked.argmax(axis=1)].tolist(), strict=True):
+            sets.union(i, j)
+        # What is left are links between sets that are still apart.
+        leaders = [np.array([sets.find(i) for i in side.tolist()]) for side in (rows, columns)]
+        linked = linked & (leaders[0][:, None] != leaders[1])
+
+
 def _compare(shared: Broadcast, min_cosine: float, radius: float):
-    """Task function: queries against the members of their list, sorted by block."""
+    """Task function: the vectors of each cell or pair of blocks, sorted by these, against each other."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for _, lists, _, _, asks, ids, copies, vectors, codes, left in sorted_groups(batches, 4):
-            member, query = np.flatnonzero(asks == 0), np.flatnonzero(asks == 1)
-            if not len(member) or not len(query):
-                continue
+        centres, cuts = model["centres"], model["cuts"]
+        for _, _, first, second, block, guest, ids, copies, vectors in sorted_groups(batches, 4):
             x = _unit(np.frombuffer(b"".join(vectors), "<f4").reshape(len(ids), -1))
-            coded = np.frombuffer(b"".join(codes[member]), np.uint8).reshape(len(member), -1)
-            for part in np.array_split(query, -(-len(query) // 256)):
-                residual = x[part] - model["centres"][lists[0]]
-                squared = np.zeros((len(part), len(member)))
-                for k, book in enumerate(model["books"]):
-                    squared += _squared(residual[:, model["cuts"][k]:model["cuts"][k + 1]], book)[:, coded[:, k]]
-                near = np.sqrt(squared) <= radius + left[member] + 1e-6
-                rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-                linked = near[np.ix_(rows, columns)] & (x[part[rows]] @ x[member[columns]].T >= min_cosine)
-                partner = ids[member[columns]]
-                linked &= partner != ids[part[rows]][:, None]
-                found = linked.any(axis=1)
-                if found.any():
-                    smallest = np.where(linked, partner, np.iinfo(np.int64).max).min(axis=1)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[part[rows]][found]), pa.array((linked @ copies[member[columns]])[found]),
-                         pa.array(smallest[found])], names=["id", "n", "partner"])
+            chunks = np.array_split(np.arange(len(x)), -(-len(x) // 4096))
+            own = np.concatenate([_squared(x[chunk], centres).argmin(axis=1) for chunk in chunks])
+            # Guests look for partners among the cell's own vectors, not among each other.
+            member = np.flatnonzero(guest == 0)
+            if not len(member):
+                continue
+            member = member[np.argsort(own[member], kind="stable")]
+            coded = [_codes(x[part] - centres[own[part]], model) for part in np.array_split(member, -(-len(member) // 4096))]
+            codes, left = (np.concatenate(column) for column in zip(*coded, strict=True))
+            starts = np.searchsorted(own[member], np.arange(len(centres) + 1))
+            weights, n_links, sets = copies.astype(np.float64), np.zeros(len(x)), DisjointSets(len(x))
+            for chunk in chunks:
+                near_lists = _within_reach(x[chunk], centres, radius)[1]
+                for number in np.flatnonzero((starts[1:] > starts[:-1]) & near_lists.any(axis=0)):
+                    listed = slice(starts[number], starts[number + 1])
+                    asking, size = chunk[near_lists[:, number]], starts[number + 1] - starts[number]
+                    for query in np.array_split(asking, -(-len(asking) * size // 4_000_000)):
+                        residual = x[query] - centres[number]
+                        squared = np.zeros((len(query), size))
+                        for k, book in enumerate(model["books"]):
+                            squared += _squared(residual[:, cuts[k]:cuts[k + 1]], book)[:, codes[listed, k]]
+                        near = squared <= (radius + left[listed] + 1e-6) ** 2
+                        rows, columns = query[near.any(axis=1)], member[listed][near.any(axis=0)]
+                        linked = (x[rows] @ x[columns].T >= min_cosine) & (rows[:, None] != columns)
+                        if first[0] != second[0]:
+                            linked &= block[rows][:, None] != block[columns]
+                        if linked.any():
+                            n_links[rows] += linked @ weights[columns]
+                            n_links[columns] += (weights[rows] * guest[rows]) @ linked
+                            _join_linked(sets, rows, columns, linked)
+            found = np.flatnonzero(n_links)
+            if len(found):
+                partner = ids[[sets.find(i) for i in found.tolist()]]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(n_links[found].astype(np.int64)),
+                                                  pa.array(partner)], names=["id", "n", "partner"])
 
     return compare
 
@@ -161,37 +197,49 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, id_col: str = "ve
                 .checkpoint())
     links = spark.createDataFrame([], "id long, n long, partner long")
     # Vectors of different models differ in length; each length has centroids and lists of its own.
-    for length, n in sorted(distinct.groupBy(F.size("vector")).count().collect()):
+    sizes = (distinct.groupBy(F.size("vector").alias("length"), "label").count()
+             .groupBy("length").agg(F.sum("count"), F.max("count")).orderBy("length").collect())
+    for length, n, largest in sizes:
         alike = distinct.where(F.size("vector") == length)
         sample = alike.orderBy(F.xxhash64("vector"), "first").limit(sample_rows).select("vector").toPandas()["vector"]
-        lists = max(1, min(n // LIST_ROWS, len(sample) // 16))
-        shared = spark.sparkContext.broadcast(fit_quantizer(np.stack(sample), lists))
-        links = links.unionByName(_links(alike, shared, min_cosine))
+        held = max(2, BLOCK_ROWS * 64 // max(64, length))
+        lists, cells = (max(1, min(wanted, len(sample) // 16)) for wanted in (n // LIST_ROWS, -(-2 * largest // held)))
+        shared = spark.sparkContext.broadcast(fit_quantizer(np.stack(sample), lists, cells))
+        links = links.unionByName(_links(alike, shared, min_cosine, largest, held))
     links = links.checkpoint()
     groups = connected_components(links.select(F.col("id").alias("src"), F.col("partner").alias("dst")))
-    named = (distinct.join(links.groupBy(F.col("id").alias("first")).agg(F.sum("n").alias("n")), "first", "left")
+    # Rows find their vector's result by 128 bits of hash, so that vectors are not shuffled again.
+    digest = [F.xxhash64("vector").alias("h1"), F.xxhash64(F.lit(1), "vector").alias("h2")]
+    named = (distinct.select("label", *digest, "first", "copies")
+             .join(links.groupBy(F.col("id").alias("first")).agg(F.sum("n").alias("n")), "first", "left")
              .join(groups.withColumnRenamed("node", "first"), "first", "left")
-             .select("label", "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+             .select("label", "h1", "h2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "first").alias("component_id")))
-    return (rows.join(named, ["label", "vector"], "left")
+    return (rows.select("id", F.when(usable, F.col("label")).alias("label"), *digest)
+            .join(named, ["label", "h1", "h2"], "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "id").alias("component_id")))
 
 
-def _links(distinct: DataFrame, shared: Broadcast, min_cosine: float) -> DataFrame:
+def _links(distinct: DataFrame, shared: Broadcast, min_cosine: float, largest: int, held: int) -> DataFrame:
+    """``id, n, partner``: links of each vector as counted by one task, which holds up to ``held`` vectors.
+
+    ``largest`` is the number of vectors of the most frequent label.
+    """
     radius = float(np.sqrt(max(2 - 2 * min_cosine, 0)))
     sent = (distinct.select("first", F.xxhash64("label").alias("grp"), "copies", "vector")
-            .mapInArrow(_assign(shared, radius), "grp long, list int, asks int, id long, copies long, vector binary, "
-                                                 "code binary, left_out double"))
-    large = (sent.groupBy("grp", "list").count().where(F.col("count") > BLOCK_ROWS)
-             .select("grp", "list", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    blocks = (sent.join(large, ["grp", "list"], "left").fillna(1, ["blocks"])
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("members", F.when(F.col("asks") == 0, own).otherwise(F.col("other")))
-              .withColumn("queries", F.when(F.col("asks") == 1, own).otherwise(F.col("other"))))
-    keys = ["grp", "list", "members", "queries"]
-    return (blocks.select(*keys, "asks", "id", "copies", "vector", "code", "left_out")
+            .mapInArrow(_assign(shared, radius), "grp long, cell int, guest int, id long, copies long, vector binary"))
+    blocks = F.lit(1)
+    if 2 * largest > held:
+        large = (sent.groupBy("grp", "cell").count().where(F.col("count") > held)
+                 .select("grp", "cell", F.ceil(F.col("count") * 2 / held).cast("int").alias("blocks")))
+        sent, blocks = sent.join(F.broadcast(large), ["grp", "cell"], "left"), F.coalesce("blocks", F.lit(1))
+    # Each pair of blocks meets in one task.
+    dealt = (sent.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
+    keys = ["grp", "cell", "first", "second"]
+    return (dealt.select(*keys, "block", "guest", "id", "copies", "vector")
             .repartition(*keys).sortWithinPartitions(*keys)
             .mapInArrow(_compare(shared, min_cosine, radius), "id long, n long, partner long"))
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 
 from subscriber_reports.llm import vector_dedup
 from subscriber_reports.llm.vector_dedup import near_vectors
@@ -57,3 +60,12 @@ def test_nothing_to_compare(spark):
     vectors, _, n = _table(spark)
     assert [r.n_links for r in near_vectors(vectors.where(f"vec_id >= {n}")).collect()] == [0] * 7
     assert near_vectors(vectors.where("false")).count() == 0
+
+
+def test_vectors_of_one_task_are_sent_once():
+    x = np.random.default_rng(2).normal(size=(600, 8)).astype("<f4")
+    shared = SimpleNamespace(value=vector_dedup.fit_quantizer(x, 30))
+    ids = pa.array(range(len(x)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, pa.array([1] * len(x)), pa.array([1] * len(x)), pa.array(x.tolist(), pa.list_(pa.float32()))],
+                                       names=["first", "grp", "copies", "vector"])
+    assert sum(b.num_rows for b in vector_dedup._assign(shared, 0.2)([batch])) == len(x)
