@@ -62,6 +62,15 @@ def test_nothing_to_compare(spark):
     assert near_vectors(vectors.where("false")).count() == 0
 
 
+def test_groups_hold_together_through_larger_ids(spark):
+    # Vectors on an arc, each linked to its neighbours only. Larger ids lie between smaller ones.
+    order = [1, 7, 5, 3, 2, 8, 4, 6]
+    rows = [(i, [float(np.cos(0.19 * k)), float(np.sin(0.19 * k))], 1) for k, i in enumerate(order)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        i: (1 if i in (1, 6) else 2, 1) for i in order}
+
+
 def test_vectors_of_one_task_are_sent_once():
     x = np.random.default_rng(2).normal(size=(600, 8)).astype("<f4")
     shared = SimpleNamespace(value=vector_dedup.fit_quantizer(x, 30))
