@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,15 +86,33 @@ def daily_usage(usage: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def _day_steps(per_day: DataFrame, group: str) -> DataFrame:
+    """``<group>, activity_date, next_day, n_subscribers, n_records``: subscribers by active day and the active day after it.
+
+    A window that ends on day E holds exactly one day of each subscriber
+    active in it whose next active day is missing or later than E. So distinct
+    subscribers of any window are a sum over these few rows, and no subscriber
+    is expanded into the windows that ask for them. ``per_day`` has one row
+    per subscriber, ``<group>`` and day; subscribers count once in each group.
+    """
+    shared_dir(per_day.sparkSession)
+    later = F.lead("activity_date").over(Window.partitionBy("subscriber_id", group).orderBy("activity_date"))
+    return (per_day.withColumn("next_day", later).groupBy(group, "activity_date", "next_day")
+            .agg(F.count(F.lit(1)).alias("n_subscribers"), F.sum("n").alias("n_records")).checkpoint())
+
+
+def _last_in_window() -> Column:
+    return F.col("next_day").isNull() | (F.col("next_day") > F.col("report_date"))
+
+
 def active_subscriber_answers(accepted: DataFrame, per_day: DataFrame, subscribers: DataFrame) -> DataFrame:
     """``request_id, report_date, segment, active_subscribers`` for accepted requests."""
     asked = accepted.where(F.col("report") == "active_subscribers")
-    windows = _windows(asked)
-    days = per_day.select("subscriber_id", "activity_date").distinct()
-    counts = (_window_join(days, windows).select("subscriber_id", "report_date", "lookback").distinct()
-              .join(register_columns(subscribers, ["segment"]), "subscriber_id")
+    days = (per_day.groupBy("subscriber_id", "activity_date").agg(F.sum("n").alias("n"))
+            .join(register_columns(subscribers, ["segment"]), "subscriber_id"))
+    counts = (_window_join(_day_steps(days, "segment"), _windows(asked)).where(_last_in_window())
               .groupBy("report_date", "lookback", "segment")
-              .agg(F.count(F.lit(1)).alias("active_subscribers")))
+              .agg(F.sum("n_subscribers").alias("active_subscribers")))
     return (asked.select("request_id", "report_date", "lookback", "chunk")
             .join(counts, ["report_date", "lookback"])
             .select("chunk", "request_id", "report_date", "segment", "active_subscribers"))
@@ -103,10 +121,10 @@ def active_subscriber_answers(accepted: DataFrame, per_day: DataFrame, subscribe
 def usage_summary_answers(accepted: DataFrame, per_day: DataFrame) -> DataFrame:
     """``request_id, report_date, service, n_records, n_subscribers`` for accepted requests."""
     asked = accepted.where(F.col("report") == "usage_summary")
-    windows = _windows(asked)
-    summary = (_window_join(per_day, windows)
+    summary = (_window_join(_day_steps(per_day, "service"), _windows(asked))
                .groupBy("report_date", "lookback", "service")
-               .agg(F.sum("n").alias("n_records"), F.count_distinct("subscriber_id").alias("n_subscribers")))
+               .agg(F.sum("n_records").alias("n_records"),
+                    F.sum(F.when(_last_in_window(), F.col("n_subscribers"))).alias("n_subscribers")))
     return (asked.select("request_id", "report_date", "lookback", "chunk")
             .join(summary, ["report_date", "lookback"])
             .select("chunk", "request_id", "report_date", "service", "n_records", "n_subscribers"))
