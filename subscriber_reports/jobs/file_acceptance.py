@@ -28,6 +28,8 @@ LEDGER = T.StructType([T.StructField("source_file", T.StringType()), T.StructFie
                        T.StructField("run", T.StringType())])
 _STORED = T.StructType([*USAGE_RECORDS.fields, T.StructField("run", T.StringType()),
                         T.StructField("invalid", T.BooleanType())])
+#: Unknown subscribers, or files of a run, up to which usage rows are checked where they are read, without a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 class LoadMismatchError(RuntimeError):
@@ -57,11 +59,14 @@ def read_loaded(spark: SparkSession, store: str, invalid: bool = False) -> DataF
 
 def checked_rows(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
     """``usage`` with ``invalid``: no known subscriber, no time, no service, or a duration below 0."""
+    shared_dir(usage.sparkSession)
     unknown = (usage.select("subscriber_id").where("subscriber_id is not null").distinct()
-               .join(subscribers.select("subscriber_id"), "subscriber_id", "left_anti").withColumn("unknown", F.lit(True)))
+               .join(subscribers.select("subscriber_id"), "subscriber_id", "left_anti").withColumn("unknown", F.lit(True))
+               .checkpoint())
     faults = (F.col("subscriber_id").isNull() | F.col("unknown").isNotNull() | F.col("event_time").isNull()
               | F.col("service").isNull() | F.coalesce(F.col("duration_s") < 0, F.lit(False)))
-    return spread_lookup(usage, unknown, "subscriber_id", "record_id").withColumn("invalid", faults).drop("unknown")
+    return spread_lookup(usage, unknown, "subscriber_id", "record_id", 16, BROADCAST_ROWS).withColumn(
+        "invalid", faults).drop("unknown")
 
 
 def accept_files(usage: DataFrame, subscribers: DataFrame, store: str, max_invalid: float = 0.05) -> None:
@@ -72,7 +77,6 @@ def accept_files(usage: DataFrame, subscribers: DataFrame, store: str, max_inval
     change between checking and writing.
     """
     spark, run = usage.sparkSession, uuid.uuid4().hex[:12]
-    shared_dir(spark)
     done = read_ledger(spark, store).select("source_file")
     names = usage.select("source_file").where("source_file is not null").distinct().join(done, "source_file", "left_anti")
     rows = checked_rows(usage, subscribers)
@@ -81,7 +85,8 @@ def accept_files(usage: DataFrame, subscribers: DataFrame, store: str, max_inval
              .withColumn("run", F.lit(run)).checkpoint())
     accepted = files.where("accepted")
     wanted = accepted.agg(F.coalesce(F.sum("n_rows"), F.lit(0)), F.coalesce(F.sum("n_invalid"), F.lit(0))).first()
-    loaded = spread_lookup(rows, accepted.select("source_file", "run"), "source_file", "record_id").where("run is not null")
+    loaded = spread_lookup(rows, accepted.select("source_file", "run"), "source_file", "record_id", 16,
+                           BROADCAST_ROWS).where("run is not null")
     (loaded.select(*_STORED.fieldNames()).write.mode("append").partitionBy("run", "invalid").parquet(f"{store}/rows"))
     written = (_read(spark, f"{store}/rows", _STORED).where(F.col("run") == run)
                .agg(F.count(F.lit(1)), F.count_if("invalid")).first())

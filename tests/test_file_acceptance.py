@@ -60,3 +60,15 @@ def test_known_columns_are_kept(spark, sf_dir, tmp_path):
     usage, lines = read_table(spark, sf_dir, "usage_records"), read_table(spark, sf_dir, "subscribers")
     fa.accept_files(usage, lines, str(tmp_path), max_invalid=1)
     assert fa.read_loaded(spark, str(tmp_path)).unionByName(fa.read_loaded(spark, str(tmp_path), True)).exceptAll(usage).isEmpty()
+
+
+def test_usage_is_checked_without_a_shuffle(spark):
+    usage, threshold = _usage(spark, ("a", 40, 2)), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        rows = fa.checked_rows(usage, spark.createDataFrame([(2,)], "subscriber_id long"))
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.where("invalid").count() == 40
+    finally:
+        spark.conf.set(threshold, before)
