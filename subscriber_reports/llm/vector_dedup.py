@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from subscriber_reports.llm.batches import DisjointSets, sorted_groups
 from subscriber_reports.operators.graph import connected_components
@@ -58,6 +59,8 @@ def _squared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def _unit(data: np.ndarray) -> np.ndarray:
     x = data.astype(np.float64)
+    # A power of two changes no digit and keeps the squares of very large and very small components in range.
+    x = np.ldexp(x, -np.frexp(np.abs(x).max(axis=1, keepdims=True))[1])
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
@@ -68,7 +71,7 @@ def fit_quantizer(sample: np.ndarray, lists: int, cells: int = 1, parts: int = 8
     residual = x - centres[_squared(x, centres).argmin(axis=1)]
     cuts = np.linspace(0, x.shape[1], min(parts, x.shape[1]) + 1).astype(int).tolist()
     books = [k_means(residual[:, a:b], codewords, rounds=6) for a, b in zip(cuts, cuts[1:], strict=False)]
-    return {"cells": k_means(x, cells), "centres": centres, "cuts": cuts, "books": books}
+    return {"cells": k_means(x, cells), "centres": centres, "cuts": cuts, "books": books, "dtype": sample.dtype}
 
 
 def _codes(residual: np.ndarray, model: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +90,8 @@ def _within_reach(x: np.ndarray, centres: np.ndarray, radius: float) -> tuple[np
     own = squared.argmin(axis=1)
     # A partner can lie beyond the border between both centroids only if that border is within the radius.
     to_border = squared - squared[np.arange(len(x)), own][:, None]
-    return own, to_border <= 2 * (radius + 1e-6) * np.sqrt(_squared(centres, centres))[own]
+    # Centroids can coincide; which of them is nearest is then a matter of rounding.
+    return own, to_border <= 2 * (radius + 1e-6) * np.sqrt(_squared(centres, centres))[own] + 1e-12
 
 
 def _assign(shared: Broadcast, radius: float):
@@ -98,7 +102,7 @@ def _assign(shared: Broadcast, radius: float):
             if not batch.num_rows:
                 continue
             n = batch.num_rows
-            data = batch.column(3).flatten().to_numpy().astype("<f4").reshape(n, -1)
+            data = batch.column(3).flatten().to_numpy().astype(shared.value["dtype"]).reshape(n, -1)
             own, near = _within_reach(_unit(data), shared.value["cells"], radius)
             guest, visited = np.nonzero(near & (np.arange(near.shape[1]) > own[:, None]))
             rows = np.concatenate((np.arange(n), guest))
@@ -134,7 +138,7 @@ def _compare(shared: Broadcast, min_cosine: float, radius: float):
         model = shared.value
         centres, cuts = model["centres"], model["cuts"]
         for _, _, first, second, block, guest, ids, copies, vectors in sorted_groups(batches, 4):
-            x = _unit(np.frombuffer(b"".join(vectors), "<f4").reshape(len(ids), -1))
+            x = _unit(np.frombuffer(b"".join(vectors), model["dtype"]).reshape(len(ids), -1))
             chunks = np.array_split(np.arange(len(x)), -(-len(x) // 4096))
             own = np.concatenate([_squared(x[chunk], centres).argmin(axis=1) for chunk in chunks])
             # Guests look for partners among the cell's own vectors, not among each other.
@@ -189,8 +193,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, id_col: str = "ve
     """
     spark = vectors.sparkSession
     shared_dir(spark)
+    # Only vectors stored in single precision are kept in it: rounding would move cosines across the threshold.
+    single = isinstance(vectors.select(vector_col).schema[0].dataType.elementType, T.FloatType)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"),
-                          F.col(vector_col).cast("array<float>").alias("vector"))
+                          F.col(vector_col).cast("array<float>" if single else "array<double>").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda v: v != 0)
     distinct = (rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))

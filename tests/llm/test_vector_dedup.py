@@ -71,6 +71,21 @@ def test_groups_hold_together_through_larger_ids(spark):
         i: (1 if i in (1, 6) else 2, 1) for i in order}
 
 
+def test_double_precision_is_kept(spark):
+    # Partners of one vector whose cosines lie within 1e-8 of the threshold, on both sides.
+    rng = np.random.default_rng(6)
+    base, cosines = np.eye(8)[0], 0.98 + rng.normal(size=40) * 1e-8
+    aside = rng.normal(size=(40, 8)) * (base == 0)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    x = np.vstack([base, cosines[:, None] * base + np.sqrt(1 - cosines[:, None] ** 2) * aside])
+    rows = [(i, v, 1) for i, v in enumerate(x.tolist())]
+    # Their squares are out of range.
+    far = [(100, [1e200, 0.0], 1), (101, [2e200, 0.0], 1), (102, [1e-200, 0.0], 1)]
+    found = near_vectors(spark.createDataFrame(rows + far, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == _expected(rows, len(rows)) | {
+        i: (2, 100) for i in (100, 101, 102)}
+
+
 def test_vectors_of_one_task_are_sent_once():
     x = np.random.default_rng(2).normal(size=(600, 8)).astype("<f4")
     shared = SimpleNamespace(value=vector_dedup.fit_quantizer(x, 30))
