@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from subscriber_reports.functions.xml import xml_document
 
+#: Parts of a file listing that one task reads at most.
+FILE_PARTS = 16
+
 
 def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path, content``: every file under ``folder``, ``path`` relative to it.
@@ -20,7 +23,10 @@ def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path", "content"))
     relative = F.regexp_extract(F.col("path"), re.escape(root) + r"(/.*)$", 1)
-    return files.select(relative.alias("path"), "content")
+    # Spark gives a task at most 32 small files, which take less time than starting the parser there. Parts are put
+    # together as long as every core keeps several of them.
+    parts, cores = files.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    return files.select(relative.alias("path"), "content").coalesce(max(1, parts // FILE_PARTS, min(parts, 4 * cores)))
 
 
 def scan_xml(spark: SparkSession, folder: str) -> DataFrame:

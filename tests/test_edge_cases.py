@@ -57,3 +57,13 @@ def test_scan_skips_empty_and_hidden_files(spark):
             fh.write(data)
     rows = {r.path: (r.ok, r.root_name, r.n_children) for r in scan_xml(spark, f"{folder}/in").collect()}
     assert rows == {"/1.xml": (True, "doc", 2), "/5.xml": (False, None, None)}
+
+
+def test_small_xml_files_share_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    n = 32 * 4 * cores + 200
+    for i in range(n):
+        (tmp_path / f"{i}.xml").write_text("<r><a/></r>")
+    found = scan_xml(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 4 * cores
+    assert found.where("ok and n_children = 1").select("path").distinct().count() == n
