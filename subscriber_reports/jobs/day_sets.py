@@ -29,6 +29,15 @@ DAY_SETS = T.StructType([T.StructField("activity_date", T.DateType()), T.StructF
 _SET = ["activity_date", "segment", "bucket"]
 
 
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` by ``keys`` over all shuffle partitions.
+
+    Bitmaps take far less room in a shuffle than in memory. Partitions that
+    look small there are therefore not put together into one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def day_sets(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
     """``activity_date, segment, bucket, bits``: who was active on each day, by segment.
 
@@ -36,7 +45,7 @@ def day_sets(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
     few bytes per subscriber and not a 4 kB bitmap per set.
     """
     days = activity_days(usage, subscribers, dims=["segment"])
-    return (days.withColumn("bucket", F.bitmap_bucket_number("subscriber_id")).repartition(*_SET).groupBy(*_SET)
+    return (_dealt(days.withColumn("bucket", F.bitmap_bucket_number("subscriber_id")), *_SET).groupBy(*_SET)
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("subscriber_id")).alias("bits")))
 
 
@@ -55,7 +64,7 @@ def add_delivery(usage: DataFrame, subscribers: DataFrame, target: str, delivery
     new = day_sets(usage, subscribers).checkpoint()
     earlier = _stored(usage.sparkSession, target, delivery).join(
         new.select("activity_date").distinct(), "activity_date", "left_semi")
-    merged = new.unionByName(earlier).groupBy(*_SET).agg(F.bitmap_or_agg("bits").alias("bits"))
+    merged = _dealt(new.unionByName(earlier), *_SET).groupBy(*_SET).agg(F.bitmap_or_agg("bits").alias("bits"))
     write_batch(merged, delivery, target)
 
 
@@ -82,7 +91,8 @@ def lookback_counts(sets: DataFrame, start: dt.date | str, end: dt.date | str, l
     by_day = Window.partitionBy("segment", "bucket").orderBy("day")
     joined = [F.bitmap_count(F.bitmap_or_agg(F.coalesce("bits", F.lit(b""))).over(by_day.rangeBetween(1 - n, 0)))
               for n in widths]
-    counted = stored.unionByName(dates).select("segment", "report_date", F.array(*joined).alias("counts"))
+    counted = (_dealt(stored.unionByName(dates), "segment", "bucket")
+               .select("segment", "report_date", F.array(*joined).alias("counts")))
     return (counted.where("report_date is not null")
             .select("segment", "report_date", F.posexplode("counts").alias("n", "active"))
             .groupBy("report_date", (F.col("n") + 1).alias("lookback_days"), "segment")

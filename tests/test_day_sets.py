@@ -40,3 +40,11 @@ def test_a_late_delivery_changes_its_own_days_and_can_run_again(spark, tmp_path)
         assert got == {(dt.date(2024, 2, 1), n, s, c) for n in (1, 2) for s, c in (("A", 3), (None, 1))} | {
             (dt.date(2024, 2, 2), 1, "A", 1), (dt.date(2024, 2, 2), 2, "A", 3), (dt.date(2024, 2, 2), 2, None, 1),
             (dt.date(2024, 2, 3), 2, "A", 1)}
+
+
+def test_sets_stay_dealt_over_all_partitions(spark):
+    # Bitmaps of 4 kB that shrink to almost nothing in the shuffle.
+    ids = range(0, 2_000_000, 32_768)
+    lines = spark.createDataFrame([(i, "AB"[i // 32_768 % 2]) for i in ids], "subscriber_id long, segment string")
+    usage = _usage(spark, *[(i, f"2024-02-{1 + i // 32_768 % 9:02} 10:00:00") for i in ids])
+    assert ds.day_sets(usage, lines).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
